@@ -56,6 +56,10 @@ def digit_translation() -> tuple[str, str]:
     return source, target
 
 
+# An optional sign and one or more ASCII digits, after every digit has been mapped to ASCII.
+ASCII_INTEGER = "^[+-]?[0-9]+$"
+
+
 def integer_pattern() -> str:
     """Anchored pattern of an optional sign and one or more decimal digits."""
     return f"^[+-]?[{digit_class()}]+$"
@@ -70,11 +74,12 @@ def parse_trimmed(trimmed: Column) -> tuple[Column, Column]:
     """(value, reason) for an already trimmed text.
 
     ``value`` is the BIGINT or NULL; ``reason`` is NULL for a valid integer, else ``blank``,
-    ``out_of_range`` or ``not_integer``.
+    ``out_of_range`` or ``not_integer``.  Digits of every script are first mapped to ASCII, which
+    leaves every other character alone, so the form check needs only ASCII digits.
     """
     source, target = digit_translation()
-    is_form = trimmed.rlike(integer_pattern())
     ascii_text = F.translate(trimmed, source, target)
+    is_form = ascii_text.rlike(ASCII_INTEGER)
     sign = F.when(ascii_text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
     digits = F.regexp_replace(ascii_text, "^[+-]", "")
     significant = F.regexp_replace(digits, "^0+(?=[0-9])", "")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from blockwise.functions.search import sorted_literal, with_count_le
 from blockwise.operators.aggregates import value_range
 from blockwise.operators.ranking import hash_groups, rank_rows
-from blockwise.session import freeze
+from blockwise.session import small_side
 
 
 def _present(df: DataFrame, col: str) -> DataFrame:
@@ -87,37 +87,46 @@ def cross_group_distances(df: DataFrame, group: str, col: str = "v") -> DataFram
     )
 
 
-def max_pairwise_distance_blocked(df: DataFrame, group: Column, col: str = "v") -> DataFrame:
-    """The largest pairwise distance from group diameters and between-group maxima.
+def max_pairwise_distance_blocked(df: DataFrame, group: Column, col: str = "v",
+                                  by: list[str] | tuple = ()) -> DataFrame:
+    """The largest pairwise distance (per ``by`` group) from group diameters and between-group
+    maxima: (by..., max_distance).
 
     With one row (g, lo, hi) per group, the largest distance between two different groups is
-    max over a != b of hi_a - lo_b.  It is found from the two largest maxima and the two
-    smallest minima, so the number of groups can be about sqrt(N) without listing group pairs.
+    max over a != b of hi_a - lo_b.  It follows from the largest maximum and smallest minimum
+    and, when one group holds both, the runners-up from the other groups, so about sqrt(N)
+    groups need no list of group pairs.  Everything stays distributed: two small aggregates
+    and a join on ``by``.
     """
-    stats = _present(df, col).groupBy(group.alias("g")).agg(F.min(col).alias("lo"), F.max(col).alias("hi"))
-    stats = freeze(stats)
-    top = stats.agg(
+    keys = list(by) if by else ["__all"]
+    rows = _present(df, col)
+    groups_of = df.select(*by).distinct() if by else None
+    if not by:
+        rows = rows.withColumn("__all", F.lit(0))
+    stats = rows.groupBy(*keys, group.alias("g")).agg(F.min(col).alias("lo"), F.max(col).alias("hi"))
+    best = stats.groupBy(*keys).agg(
         F.max(F.col("hi") - F.col("lo")).alias("within"),
         F.min(F.struct("lo", "g")).alias("l1"), F.max(F.struct("hi", "g")).alias("h1"),
         F.count(F.lit(1)).alias("k"),
-    ).first()
-    if top["k"] == 0:
-        return stats.agg(F.max(F.col("hi") - F.col("lo")).alias("max_distance"))
-    l1, h1 = top["l1"], top["h1"]
-    # Second-best extremes, excluding the group that holds the best one.
-    runner = stats.agg(
-        F.max(F.col("hi") - F.col("lo")).alias("within"),
-        F.min(F.when(F.col("g") != F.lit(l1["g"]), F.col("lo"))).alias("l2"),
-        F.max(F.when(F.col("g") != F.lit(h1["g"]), F.col("hi"))).alias("h2"),
     )
-    lo1, hi1 = F.lit(l1["lo"]).cast("long"), F.lit(h1["hi"]).cast("long")
-    if top["k"] < 2:
-        between = F.lit(None).cast("long")
-    elif l1["g"] != h1["g"]:
-        between = hi1 - lo1
-    else:
-        between = F.greatest(hi1 - F.col("l2"), F.col("h2") - lo1)
-    return runner.select(F.greatest(F.col("within"), between).alias("max_distance"))
+    runner = stats.join(small_side(best), keys).groupBy(*keys).agg(
+        F.first("within").alias("within"), F.first("l1").alias("l1"), F.first("h1").alias("h1"),
+        F.first("k").alias("k"),
+        F.min(F.when(F.col("g") != F.col("l1.g"), F.col("lo"))).alias("l2"),
+        F.max(F.when(F.col("g") != F.col("h1.g"), F.col("hi"))).alias("h2"),
+    )
+    between = F.when(
+        F.col("k") >= 2,
+        F.when(F.col("l1.g") != F.col("h1.g"), F.col("h1.hi") - F.col("l1.lo")).otherwise(
+            F.greatest(F.col("h1.hi") - F.col("l2"), F.col("h2") - F.col("l1.lo"))
+        ),
+    )
+    result = runner.select(*keys, F.greatest(F.col("within"), between).alias("max_distance"))
+    if not by:
+        # One row even without values: NULL, like max - min over nothing.
+        return df.sparkSession.range(1).select(F.lit(0).alias("__all")).join(result, "__all", "left") \
+            .select("max_distance")
+    return groups_of.join(result, list(by), "left")
 
 
 def close_pairs(df: DataFrame, d: int, col: str = "v", id_col: str = "id") -> DataFrame:

@@ -85,7 +85,9 @@ def dense_rows(spark, sizes: DataFrame) -> DataFrame:
     for _, n in rows:
         starts.append(total)
         total += n
-    names = F.array(*[F.lit(m) for m, _ in rows]) if rows else F.array().cast("array<string>")
+    if not rows:
+        return spark.createDataFrame([], "matrix string, i bigint")
+    names = F.array(*[F.lit(m) for m, _ in rows])
     ids = spark.range(total).withColumnRenamed("id", "__id")
     located = with_count_le(ids, sorted_literal(starts), len(starts), F.col("__id"), "__k")
     start_arr = sorted_literal(starts)

@@ -51,6 +51,9 @@ def mean(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.mean(readings(spark, folder))
 
 
+MEAN_TWO_LEVEL_SQL = MEAN_SQL
+
+
 def mean_two_level(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-table mean from partial sums over groups of about sqrt(N) rows."""
     df = readings(spark, folder)
@@ -75,6 +78,9 @@ def count_distinct(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.count_distinct(readings(spark, folder))
 
 
+COUNT_DISTINCT_TWO_LEVEL_SQL = COUNT_DISTINCT_SQL
+
+
 def count_distinct_two_level(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-table distinct count after deduplicating within groups of about sqrt(N) rows."""
     df = readings(spark, folder)
@@ -262,6 +268,9 @@ def max_pairwise_distance(spark: SparkSession, folder: str) -> DataFrame:
     return distances.max_pairwise_distance(readings(spark, folder))
 
 
+MAX_PAIRWISE_DISTANCE_BLOCKED_SQL = MAX_PAIRWISE_DISTANCE_SQL
+
+
 def max_pairwise_distance_blocked(spark: SparkSession, folder: str) -> DataFrame:
     """The same from diameters of and maxima between about sqrt(N) groups."""
     df = readings(spark, folder)
