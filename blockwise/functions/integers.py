@@ -6,8 +6,12 @@ digits of any script (Unicode category Nd, so fullwidth digits count), leading z
 and its value fits in a signed 64-bit integer.  No-break spaces, decimals, exponents, hex, words,
 a lone sign and two numbers on one line are not integers.
 
-Everything is built from Spark's regular expressions, ``translate`` and ``try_cast``; no Python
-runs per row.
+Parsing is two steps of Spark built-ins, with no Python per row:
+
+1. ``translate`` maps every non-ASCII decimal digit to its ASCII digit and leaves every other
+   character alone, so validity is unchanged and the rest needs only ASCII rules;
+2. one anchored regular expression captures the sign and the digits after leading zeros, and
+   ``try_cast`` rejects values outside 64 bits.
 """
 
 from __future__ import annotations
@@ -23,8 +27,13 @@ BLANK = "blank"
 NOT_INTEGER = "not_integer"
 OUT_OF_RANGE = "out_of_range"
 
-# Characters trimmed at both ends: U+0000 to U+0020.
-EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# Optional edge characters up to U+0020, sign, leading zeros, significant digits (at least one).
+# \z anchors at the very end: Java's $ would also match before a final line separator.
+INTEGER_PARTS = r"^[\x00-\x20]*([+-]?)0*([0-9]+)[\x00-\x20]*\z"
+# Nothing but edge characters.
+BLANK_TEXT = r"^[\x00-\x20]*\z"
+# The longest significant-digit string that can fit a signed 64-bit integer.
+MAX_DIGITS = 19
 
 
 @lru_cache(maxsize=1)
@@ -41,13 +50,6 @@ def digit_zeros() -> tuple[int, ...]:
     )
 
 
-@lru_cache(maxsize=1)
-def digit_class() -> str:
-    """Regular-expression character class body matching every decimal digit."""
-    ranges = ["0-9"] + [f"\\x{{{z:X}}}-\\x{{{z + 9:X}}}" for z in digit_zeros()]
-    return "".join(ranges)
-
-
 @lru_cache(maxsize=1)
 def digit_translation() -> tuple[str, str]:
     """``translate`` arguments mapping every non-ASCII decimal digit to its ASCII digit."""
@@ -56,44 +58,46 @@ def digit_translation() -> tuple[str, str]:
     return source, target
 
 
-# An optional sign and one or more ASCII digits, after every digit has been mapped to ASCII.
-ASCII_INTEGER = "^[+-]?[0-9]+$"
-
-
-def integer_pattern() -> str:
-    """Anchored pattern of an optional sign and one or more decimal digits."""
-    return f"^[+-]?[{digit_class()}]+$"
-
-
-def trim_edges(text: Column) -> Column:
-    """Remove characters up to U+0020 at both ends."""
-    return F.regexp_replace(text, EDGE_CONTROLS, "")
+def ascii_digits(text: Column) -> Column:
+    """The text with every decimal digit replaced by its ASCII digit."""
+    source, target = digit_translation()
+    return F.translate(text, source, target)
 
 
-def parse_trimmed(trimmed: Column) -> tuple[Column, Column]:
-    """(value, reason) for an already trimmed text.
+def parse_ascii(text: Column) -> tuple[Column, Column]:
+    """(value, reason) for a text whose digits are already ASCII (see ``ascii_digits``).
 
     ``value`` is the BIGINT or NULL; ``reason`` is NULL for a valid integer, else ``blank``,
-    ``out_of_range`` or ``not_integer``.  Digits of every script are first mapped to ASCII, which
-    leaves every other character alone, so the form check needs only ASCII digits.
+    ``not_integer`` or ``out_of_range``.
     """
-    source, target = digit_translation()
-    ascii_text = F.translate(trimmed, source, target)
-    is_form = ascii_text.rlike(ASCII_INTEGER)
-    sign = F.when(ascii_text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    digits = F.regexp_replace(ascii_text, "^[+-]", "")
-    significant = F.regexp_replace(digits, "^0+(?=[0-9])", "")
-    value = F.when(
-        is_form & (F.length(significant) <= 19), F.concat(sign, significant).try_cast("long")
-    )
+    sign = F.regexp_extract(text, INTEGER_PARTS, 1)
+    digits = F.regexp_extract(text, INTEGER_PARTS, 2)
+    signed = F.concat(F.when(sign == "-", F.lit("-")).otherwise(F.lit("")), digits)
+    value = F.when((digits != "") & (F.length(digits) <= MAX_DIGITS), signed.try_cast("long"))
     reason = (
-        F.when(trimmed == "", F.lit(BLANK))
-        .when(~is_form, F.lit(NOT_INTEGER))
+        F.when(text.rlike(BLANK_TEXT), F.lit(BLANK))
+        .when(digits == "", F.lit(NOT_INTEGER))
         .when(value.isNull(), F.lit(OUT_OF_RANGE))
     )
     return value, reason
 
 
 def parse_integer(text: Column) -> tuple[Column, Column]:
-    """(value, reason) for a raw text; see ``parse_trimmed``."""
-    return parse_trimmed(trim_edges(text))
+    """(value, reason) for a raw text; see ``parse_ascii``."""
+    return parse_ascii(ascii_digits(text))
+
+
+def is_blank(text: Column) -> Column:
+    """True when the text holds nothing but characters up to U+0020."""
+    return text.rlike(BLANK_TEXT)
+
+
+def evaluate_once(df, fields: dict[str, Column]):
+    """Add ``fields`` to ``df`` so that each is computed once per row.
+
+    The fields are projected as one struct, with shared subexpressions computed once, and
+    expanded by ``inline``.  A later filter on them stays above the generator; pushed into the
+    projection instead, it would copy the whole parse into the filter without that sharing.
+    """
+    packed = df.select("*", F.struct(*[c.alias(n) for n, c in fields.items()]).alias("__parsed"))
+    return packed.select(*[F.col(f"`{c}`") for c in df.columns], F.inline(F.array("__parsed")))

@@ -1,9 +1,9 @@
 """Lookups in a small sorted array without scanning it per row.
 
-``with_count_le`` adds the number of array elements that are <= a value (the upper-bound
-position) by a binary search unrolled into ``ceil(log2(len + 1))`` projections.  Each projection
-is a plain ``CASE`` over ``element_at``, so the whole search stays inside whole-stage codegen and
-costs O(log k) per row instead of the O(k) of ``size(filter(...))``.
+``count_le`` gives the number of array elements that are <= a value (the upper-bound position)
+by a binary search: one ``aggregate`` over the halving step sizes, so each row does
+ceil(log2(len + 1)) comparisons instead of the len of ``size(filter(...))``.  It is a single
+expression, so the optimizer can move filters across it without copying it.
 """
 
 from __future__ import annotations
@@ -23,27 +23,33 @@ def sorted_literal(values: Sequence[int]) -> Column:
     ordered = sorted(int(v) for v in values)
     if len(ordered) > LITERAL_ARRAY_LIMIT:
         raise ValueError(f"{len(ordered)} sorted values exceed the literal limit {LITERAL_ARRAY_LIMIT}")
-    if not ordered:
-        return F.lit(None).cast(T.ArrayType(T.LongType()))
-    return F.array(*[F.lit(v).cast("long") for v in ordered]) if len(ordered) <= 64 else F.lit(ordered).cast(
-        T.ArrayType(T.LongType())
-    )
+    return F.lit(ordered).cast(T.ArrayType(T.LongType())) if ordered else F.array().cast(T.ArrayType(T.LongType()))
 
 
-def with_count_le(df: DataFrame, arr: Column, length: int, value: Column, out: str) -> DataFrame:
-    """Add column ``out`` = number of elements of the ascending array ``arr`` that are <= ``value``.
+def count_le(arr: Column, length: int, value: Column) -> Column:
+    """Number of elements of the ascending array ``arr`` (of size ``length``) that are <= ``value``.
 
-    ``length`` is the array's size.  NULL ``value`` gives NULL.  The array may hold repeats; each
-    repeat counts.
+    Repeats each count.  NULL ``value`` gives NULL.
     """
-    tmp = f"__{out}_lo"
-    df = df.withColumn(tmp, F.lit(0).cast("long"))
+    steps = []
     step = 1
     while step * 2 <= length:
         step *= 2
     while length > 0 and step >= 1:
-        cand = F.col(tmp) + F.lit(step)
-        take = (cand <= F.lit(length)) & (F.element_at(arr, cand.cast("int")) <= value)
-        df = df.withColumn(tmp, F.when(take, cand).otherwise(F.col(tmp)))
+        steps.append(step)
         step //= 2
-    return df.withColumn(out, F.when(value.isNotNull(), F.col(tmp))).drop(tmp)
+    if not steps:
+        return F.when(value.isNotNull(), F.lit(0).cast("long"))
+
+    def advance(acc: Column, s: Column) -> Column:
+        cand = acc + s
+        take = (cand <= F.lit(length)) & (F.element_at(arr, cand.cast("int")) <= value)
+        return F.when(take, cand).otherwise(acc)
+
+    search = F.aggregate(F.array(*[F.lit(s).cast("long") for s in steps]), F.lit(0).cast("long"), advance)
+    return F.when(value.isNotNull(), search)
+
+
+def with_count_le(df: DataFrame, arr: Column, length: int, value: Column, out: str) -> DataFrame:
+    """Add column ``out`` = ``count_le(arr, length, value)``."""
+    return df.withColumn(out, count_le(arr, length, value))

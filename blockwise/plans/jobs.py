@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from blockwise.operators import aggregates, distances, linalg
 from blockwise.operators.ranking import group_count, hash_groups, rank_rows, sort_keys
 from blockwise.plans.landing_sql import CURRENT_VALUE_LINES, PARSED_TRIPLE_LINES
-from blockwise.session import table, work_path
+from blockwise.session import freeze, work_path
 from blockwise.sources import sinks, triples, values
 
 
@@ -46,6 +46,8 @@ def _current(spark: SparkSession, source: str, quarantine: str) -> tuple[DataFra
     invalid.  The invalid ones are written to ``quarantine``."""
     lines = spark.read.parquet(source)
     current = values.parse_lines(values.current_lines(lines)).withColumn("dataset", values.dataset_of(F.col("path")))
+    # Parsed once: the quarantine and every result below read the same materialised lines.
+    current = freeze(current)
     current.where(F.col("reason").isNotNull()).select("path", "line_no", "landed_at", "line", "reason") \
         .write.mode("overwrite").parquet(quarantine)
     return current.select("dataset", "path", "line_no", "v", "landed_at"), lines
@@ -118,9 +120,15 @@ def values_sort_job(spark: SparkSession, source: str, output: str, quarantine: s
     return spark.read.parquet(output).select(*SORT_OUTPUT_COLUMNS)
 
 
+def _parsed_triples(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+    """(rows, quarantine) of the landed matrix lines, parsed once and materialised."""
+    parsed = freeze(triples.parse_triples(spark.read.parquet(source)))
+    return triples.read_matrix_vector_parsed(parsed)
+
+
 def ingest_triple_files_job(spark: SparkSession, source: str, output: str, quarantine: str) -> DataFrame:
     """Typed cell and vector tables (``output``/cells, ``output``/vector) of every valid line."""
-    rows, bad = triples.read_matrix_vector(spark.read.parquet(source))
+    rows, bad = _parsed_triples(spark, source)
     bad.write.mode("overwrite").parquet(quarantine)
     rows.where(F.col("kind") == "cell").write.mode("overwrite").partitionBy("matrix").parquet(f"{output}/cells")
     rows.where(F.col("kind") == "vector").write.mode("overwrite").partitionBy("matrix").parquet(f"{output}/vector")
@@ -132,7 +140,7 @@ def ingest_triple_files_job(spark: SparkSession, source: str, output: str, quara
 def matvec_job(spark: SparkSession, source: str, output: str, quarantine: str) -> DataFrame:
     """Each landed matrix times its vector, written ordered by (matrix, i) to ``output``/product,
     with each matrix's shape in ``output``/shape."""
-    rows, bad = triples.read_matrix_vector(spark.read.parquet(source))
+    rows, bad = _parsed_triples(spark, source)
     bad.write.mode("overwrite").parquet(quarantine)
     cells, vector = triples.split_cells_vector(rows)
     linalg.matrix_shape(cells, vector).write.mode("overwrite").parquet(f"{output}/shape")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockwise.functions.integers import BLANK, NOT_INTEGER, parse_integer, trim_edges
+from blockwise.functions.integers import BLANK, NOT_INTEGER, ascii_digits, evaluate_once, is_blank, parse_ascii
 from blockwise.sources.values import dataset_of
 
 TOO_FEW_FIELDS = "too_few_fields"
@@ -21,26 +21,27 @@ BAD_ROW = "bad_row"
 
 def parse_triples(lines: DataFrame) -> DataFrame:
     """Add matrix, kind, i, j, val and reason (NULL when valid) to each line."""
-    fields = F.split(F.col("line"), " ", -1)
-    parsed = [parse_integer(F.element_at(fields, k)) for k in (1, 2, 3)]
+    # Digits are mapped to ASCII once per line; spaces and edge characters are left alone,
+    # so splitting and trimming the mapped line gives the same fields.
+    fields = F.split(ascii_digits(F.col("line")), " ", -1)
+    parsed = [parse_ascii(F.try_element_at(fields, F.lit(k))) for k in (1, 2, 3)]
     (i, ri), (j, rj), (val, rv) = parsed
     enough = F.size(fields) >= 3
     reason = (
-        F.when(trim_edges(F.col("line")) == "", F.lit(BLANK))
+        F.when(is_blank(F.col("line")), F.lit(BLANK))
         .when(~enough, F.lit(TOO_FEW_FIELDS))
         .when(ri.isNotNull() | rj.isNotNull() | rv.isNotNull(), F.lit(NOT_INTEGER))
         .when(i < -1, F.lit(BAD_ROW))
     )
     is_vector = i == -1
-    return lines.select(
-        "*",
-        dataset_of(F.col("path")).alias("matrix"),
-        F.when(is_vector, F.lit("vector")).otherwise(F.lit("cell")).alias("kind"),
-        F.when(~is_vector, i).alias("i"),
-        j.alias("j"),
-        val.alias("val"),
-        reason.alias("reason"),
-    )
+    return evaluate_once(lines, {
+        "matrix": dataset_of(F.col("path")),
+        "kind": F.when(is_vector, F.lit("vector")).otherwise(F.lit("cell")),
+        "i": F.when(~is_vector, i),
+        "j": j,
+        "val": val,
+        "reason": reason,
+    })
 
 
 def read_matrix_vector(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -49,7 +50,11 @@ def read_matrix_vector(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns ``(rows, quarantine)``: rows are (matrix, path, line_no, kind, i, j, val) for every
     valid line, repeats kept; the quarantine is (path, line_no, line, reason).
     """
-    parsed = parse_triples(lines)
+    return read_matrix_vector_parsed(parse_triples(lines))
+
+
+def read_matrix_vector_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``read_matrix_vector`` for lines already passed through ``parse_triples``."""
     rows = parsed.where(F.col("reason").isNull()).select("matrix", "path", "line_no", "kind", "i", "j", "val")
     quarantine = parsed.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
     return rows, quarantine

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockwise.functions.integers import parse_integer
+from blockwise.functions.integers import evaluate_once, parse_integer
 
 
 def dataset_of(path: Column) -> Column:
@@ -22,7 +22,7 @@ def dataset_of(path: Column) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the parsed value ``v`` (NULL when invalid) and ``reason`` (NULL when valid)."""
     value, reason = parse_integer(F.col("line"))
-    return lines.withColumn("v", value).withColumn("reason", reason)
+    return evaluate_once(lines, {"v": value, "reason": reason})
 
 
 class StrictModeError(ValueError):
