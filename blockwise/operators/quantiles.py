@@ -64,15 +64,17 @@ def approx_quantiles(df: DataFrame, col: str = "v", by: Sequence[str] = (), tent
     """(by..., q, value) from Spark's mergeable quantile summary.
 
     The rank error is at most n / ``accuracy``; memory per group is O(accuracy) whatever n is.
-    Every returned value is one of the group's values.
+    The summary works in doubles, so each answer is snapped back to the smallest of the group's
+    values with that double (a broadcast equi-join on the double), which keeps it one of the
+    group's values.
     """
     qs = [t / 10 for t in tenths]
-    agg = df.where(F.col(col).isNotNull()).groupBy(*by).agg(
-        F.percentile_approx(col, qs, accuracy).alias("__vals")
-    )
-    return agg.select(
-        *by, F.posexplode("__vals").alias("__i", "value")
-    ).select(
-        *by, F.element_at(F.array(*[F.lit(q) for q in qs]), (F.col("__i") + 1).cast("int")).alias("q"),
-        F.col("value").cast("long").alias("value"),
+    present = df.where(F.col(col).isNotNull())
+    agg = present.groupBy(*by).agg(F.percentile_approx(F.col(col).cast("double"), qs, accuracy).alias("__vals"))
+    answers = agg.select(*by, F.posexplode("__vals").alias("__i", "__d")).select(
+        *[F.col(c).alias(f"__a_{c}") for c in by],
+        F.element_at(F.array(*[F.lit(q) for q in qs]), (F.col("__i") + 1).cast("int")).alias("q"), "__d",
     )
+    cond = [F.col(c) == F.col(f"__a_{c}") for c in by] + [F.col(col).cast("double") == F.col("__d")]
+    snapped = present.join(small_side(answers), cond).groupBy(*by, "q").agg(F.min(col).alias("value"))
+    return snapped.select(*by, "q", "value")

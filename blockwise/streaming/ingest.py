@@ -21,6 +21,8 @@ from blockwise.sources import values
 from blockwise.sources.sinks import upsert_partitions
 
 TABLE_COLUMNS = ["dataset", "path", "line_no", "v", "landed_at"]
+TABLE_SCHEMA = "path string, line_no bigint, v bigint, landed_at timestamp, dataset string"
+LANDINGS_SCHEMA = "path string, landed_at timestamp, dataset string"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -33,6 +35,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def merge_batch(batch: DataFrame, batch_id: int, table: str, landings: str, quarantine: str) -> None:
     """Merge one batch of landed lines into the typed ``table`` and the ``landings`` side table."""
     spark = batch.sparkSession
+    if batch.isEmpty():
+        return
     parsed = values.parse_lines(batch).withColumn("dataset", values.dataset_of(F.col("path")))
     parsed = freeze(parsed)
     parsed.where(F.col("reason").isNotNull()).select("path", "line_no", "landed_at", "line", "reason") \
@@ -41,8 +45,9 @@ def merge_batch(batch: DataFrame, batch_id: int, table: str, landings: str, quar
     batch_latest = parsed.groupBy("dataset", "path").agg(F.max("landed_at").alias("landed_at"))
     new_rows = parsed.where(F.col("reason").isNull()).select(*TABLE_COLUMNS)
     if _exists(spark, landings):
-        old_latest = spark.read.parquet(landings).join(touched, "dataset").select("dataset", "path", "landed_at")
-        old_rows = spark.read.parquet(table).join(touched, "dataset").select(*TABLE_COLUMNS)
+        old_latest = spark.read.schema(LANDINGS_SCHEMA).parquet(landings).join(touched, "dataset") \
+            .select("dataset", "path", "landed_at")
+        old_rows = spark.read.schema(TABLE_SCHEMA).parquet(table).join(touched, "dataset").select(*TABLE_COLUMNS)
     else:
         old_latest = batch_latest.limit(0)
         old_rows = new_rows.limit(0)
@@ -69,4 +74,4 @@ def ingest_values(lines: DataFrame, table: str, landings: str, quarantine: str,
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """The typed table of current valid values."""
-    return spark.read.parquet(table).select(*TABLE_COLUMNS)
+    return spark.read.schema(TABLE_SCHEMA).parquet(table).select(*TABLE_COLUMNS)
