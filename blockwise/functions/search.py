@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest sorted array embedded in a plan as a literal.
-LITERAL_ARRAY_LIMIT = 1 << 20
+# Largest sorted array embedded in a plan as a literal (32 MiB of BIGINTs).  Sampled sort
+# splitters number about sqrt(N), so this covers tables of up to about 1.7e13 rows.
+LITERAL_ARRAY_LIMIT = 1 << 22
 
 
 def sorted_literal(values: Sequence[int]) -> Column:

@@ -22,14 +22,24 @@ def _present(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNotNull())
 
 
-def pair_distances(df: DataFrame, col: str = "v", id_col: str = "id", tiles: int = 8) -> DataFrame:
+def default_tiles(df: DataFrame) -> int:
+    """Tiles for ``pair_distances``: about twice as many tile pairs as the cluster has cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    k = 1
+    while k * (k + 1) // 2 < 2 * cores:
+        k += 1
+    return k
+
+
+def pair_distances(df: DataFrame, col: str = "v", id_col: str = "id", tiles: int | None = None) -> DataFrame:
     """Every unordered pair of rows with a value, once: (id_a, id_b, distance), id_a < id_b.
 
     Rows are hashed into ``tiles`` blocks.  A row of block g is sent as the left side of tiles
     (g, g..k-1) and as the right side of tiles (0..g, g); the tiles are equi-joined, so each pair
-    of blocks meets in exactly one task.  Ids must be unique.
+    of blocks meets in exactly one task.  Each row is copied k times, so k follows the number of
+    cores (``default_tiles``), not the number of rows.  Ids must be unique.
     """
-    k = max(int(tiles), 1)
+    k = max(int(tiles or default_tiles(df)), 1)
     rows = _present(df, col).select(F.col(id_col).alias("__id"), F.col(col).alias("__v"),
                                     hash_groups(F.col(id_col), k).alias("__b"))
     left = rows.select(

@@ -25,15 +25,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockwise.functions.numeric import isqrt_floor
-from blockwise.session import freeze, small_side
+from blockwise.session import freeze, range_partitions, small_side
 
 _PID, _ROW, _N, _FIRST, _START = "__pid", "__row", "__n", "__first", "__start"
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return num_partitions or range_partitions(df)
 
 
 def sort_keys(order_by: Sequence[str | Column]) -> list[Column]:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from blockwise.operators import aggregates, distances, linalg
 from blockwise.operators.ranking import group_count, hash_groups, rank_rows, sort_keys
 from blockwise.plans.landing_sql import CURRENT_VALUE_LINES, PARSED_TRIPLE_LINES
-from blockwise.session import freeze, work_path
+from blockwise.session import freeze, range_partitions, work_path
 from blockwise.sources import sinks, triples, values
 
 
@@ -70,7 +70,10 @@ def ingest_value_files_job(spark: SparkSession, source: str, output: str, quaran
     """
     current, _ = _current(spark, source, quarantine)
     valid = current.where(F.col("v").isNotNull())
-    valid.write.mode("overwrite").partitionBy("dataset").parquet(output)
+    # Contiguous key ranges per task: each task writes a few datasets' folders, not all of them,
+    # and a hot dataset is still spread over many tasks.
+    valid.repartitionByRange(range_partitions(valid), "dataset", "path", "line_no") \
+        .write.mode("overwrite").partitionBy("dataset").parquet(output)
     return spark.read.parquet(output).select("dataset", "path", "line_no", "v", "landed_at")
 
 
@@ -114,8 +117,7 @@ def values_sort_job(spark: SparkSession, source: str, output: str, quarantine: s
     valid = current.where(F.col("v").isNotNull()).select("dataset", "v", "path", "line_no")
     ranked = rank_rows(valid, ["v", "path", "line_no"], ["dataset"])
     keys = sort_keys(["dataset", "pos"])
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranked.repartitionByRange(n, *keys).sortWithinPartitions(*keys) \
+    ranked.repartitionByRange(range_partitions(valid), *keys).sortWithinPartitions(*keys) \
         .write.mode("overwrite").partitionBy("dataset").parquet(output)
     return spark.read.parquet(output).select(*SORT_OUTPUT_COLUMNS)
 

@@ -16,7 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest row count of a derived table that may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
+# Target bytes per partition when a range shuffle sizes itself from the input.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+MAX_RANGE_PARTITIONS = 1_000_000
+# Spark reports an unknown size as (close to) Long.MaxValue.
+UNKNOWN_SIZE = 1 << 62
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -68,6 +73,22 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     return frozen
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` in bytes."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size.toString()) if hasattr(size, "toString") else int(size)
+
+
+def range_partitions(df: DataFrame) -> int:
+    """Partitions for a range shuffle of ``df``: the session's shuffle partitions, or more when
+    the input is large, so that each holds about ``TARGET_PARTITION_BYTES``."""
+    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = estimated_bytes(df)
+    if size >= UNKNOWN_SIZE:
+        return base
+    return int(min(max(base, -(-size // TARGET_PARTITION_BYTES)), MAX_RANGE_PARTITIONS))
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``folder``."""
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
