@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from blockwise.operators import aggregates, distances, linalg
 from blockwise.operators.ranking import group_count, hash_groups, rank_rows, sort_keys
 from blockwise.plans.landing_sql import CURRENT_VALUE_LINES, PARSED_TRIPLE_LINES
+from blockwise.plans.sql import exact_mean as duck_mean
 from blockwise.session import freeze, range_partitions, work_path
 from blockwise.sources import sinks, triples, values
 
@@ -172,7 +173,7 @@ def ingest_value_files(spark: SparkSession, folder: str) -> DataFrame:
 
 VALUES_MEAN_JOB_SQL = f"""
 WITH {CURRENT_VALUE_LINES}
-SELECT dataset, count(v) AS n, CAST(sum(v) AS DOUBLE) / nullif(count(v), 0) AS mean FROM cur GROUP BY dataset
+SELECT dataset, count(v) AS n, {duck_mean("sum(v)", "count(v)")} AS mean FROM cur GROUP BY dataset
 """
 
 

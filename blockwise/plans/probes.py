@@ -1,5 +1,5 @@
-"""Queries over ``probe_values`` (probe_id, v, site), a small fixed set of reference points,
-alone or against ``readings``."""
+"""Queries over ``probe_values`` (probe_id, v, site), a small fixed set of points on the integer
+line, alone or against ``readings``."""
 
 from __future__ import annotations
 

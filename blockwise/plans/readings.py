@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from blockwise.operators import aggregates, buckets, distances, quantiles, ranking
 from blockwise.operators.ranking import group_count, hash_groups
+from blockwise.plans.sql import exact_mean as duck_mean
 from blockwise.session import table, work_path
 from blockwise.sources import sinks
 
@@ -30,8 +31,8 @@ def _sqrt_groups_of(df: DataFrame):
 
 # ---------------------------------------------------------------- means and counts
 
-MEAN_BY_DATASET_SQL = """
-SELECT dataset, count(v) AS n, CAST(sum(v) AS DOUBLE) / nullif(count(v), 0) AS mean
+MEAN_BY_DATASET_SQL = f"""
+SELECT dataset, count(v) AS n, {duck_mean("sum(v)", "count(v)")} AS mean
 FROM readings GROUP BY dataset
 """
 
@@ -41,8 +42,8 @@ def mean_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.mean(readings(spark, folder), by=["dataset"])
 
 
-MEAN_SQL = """
-SELECT count(v) AS n, CAST(sum(v) AS DOUBLE) / nullif(count(v), 0) AS mean FROM readings
+MEAN_SQL = f"""
+SELECT count(v) AS n, {duck_mean("sum(v)", "count(v)")} AS mean FROM readings
 """
 
 
@@ -87,11 +88,11 @@ def count_distinct_two_level(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.count_distinct_two_level(df, _sqrt_groups_of(df))
 
 
-DATASET_SUMMARY_SQL = """
+DATASET_SUMMARY_SQL = f"""
 SELECT dataset, count(*) AS n_rows, count(DISTINCT reading_id) AS n_ids,
        count(*) - count(v) AS n_null, count(DISTINCT v) AS n_distinct,
        min(v) AS min_v, max(v) AS max_v, CAST(sum(v) AS DECIMAL(38,0)) AS sum_v,
-       CAST(sum(v) AS DOUBLE) / nullif(count(v), 0) AS mean
+       {duck_mean("sum(v)", "count(v)")} AS mean
 FROM readings GROUP BY dataset
 """
 

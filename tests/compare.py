@@ -44,7 +44,7 @@ def _close(a, b) -> bool:
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None:
             return a is b
-        return math.isclose(float(a), float(b), rel_tol=1e-12, abs_tol=1e-12)
+        return float(a) == float(b)
     return a == b
 
 
