@@ -130,6 +130,28 @@ def approx_distinct_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.approx_count_distinct(readings(spark, folder), by=["dataset"])
 
 
+LATE_AFTER_SECONDS = 3600
+
+LATE_READINGS_BY_DATASET_SQL = f"""
+SELECT dataset, count(*) AS n_rows,
+       count(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(observed_at) > {LATE_AFTER_SECONDS * 1_000_000}) AS n_late,
+       CAST(max(epoch_us(loaded_at) - epoch_us(observed_at)) AS BIGINT) AS max_lag_us
+FROM readings GROUP BY dataset
+"""
+
+
+def late_readings_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dataset, how many rows arrived more than an hour after they were observed, and the
+    largest arrival lag in microseconds: the delay a watermark on observed_at must allow."""
+    df = readings(spark, folder)
+    lag = F.unix_micros("loaded_at") - F.unix_micros("observed_at")
+    return df.groupBy("dataset").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(lag > F.lit(LATE_AFTER_SECONDS * 1_000_000)).cast("long").alias("n_late"),
+        F.max(lag).alias("max_lag_us"),
+    )
+
+
 # ---------------------------------------------------------------- positions and order statistics
 
 POSITIONS_BY_DATASET_SQL = """

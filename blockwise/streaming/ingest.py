@@ -21,8 +21,12 @@ from blockwise.sources import values
 from blockwise.sources.sinks import upsert_partitions
 
 TABLE_COLUMNS = ["dataset", "path", "line_no", "v", "landed_at"]
-TABLE_SCHEMA = "path string, line_no bigint, v bigint, landed_at timestamp, dataset string"
-LANDINGS_SCHEMA = "path string, landed_at timestamp, dataset string"
+# Storage is partitioned by dataset and a hash bucket of the path, so a batch rewrites only the
+# buckets of the paths it touches, never a whole hot dataset.
+PATH_BUCKETS = 64
+PARTITIONS = ["dataset", "path_bucket"]
+TABLE_SCHEMA = "path string, line_no bigint, v bigint, landed_at timestamp, dataset string, path_bucket bigint"
+LANDINGS_SCHEMA = "path string, landed_at timestamp, dataset string, path_bucket bigint"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -37,27 +41,30 @@ def merge_batch(batch: DataFrame, batch_id: int, table: str, landings: str, quar
     spark = batch.sparkSession
     if batch.isEmpty():
         return
-    parsed = values.parse_lines(batch).withColumn("dataset", values.dataset_of(F.col("path")))
+    parsed = values.parse_lines(batch).withColumn("dataset", values.dataset_of(F.col("path"))) \
+        .withColumn("path_bucket", F.pmod(F.xxhash64("path"), F.lit(PATH_BUCKETS)))
     parsed = freeze(parsed)
     parsed.where(F.col("reason").isNotNull()).select("path", "line_no", "landed_at", "line", "reason") \
         .write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}"))
-    touched = parsed.select("dataset").distinct()
-    batch_latest = parsed.groupBy("dataset", "path").agg(F.max("landed_at").alias("landed_at"))
-    new_rows = parsed.where(F.col("reason").isNull()).select(*TABLE_COLUMNS)
+    touched = F.broadcast(parsed.select(*PARTITIONS).distinct())
+    batch_latest = parsed.groupBy(*PARTITIONS, "path").agg(F.max("landed_at").alias("landed_at"))
+    new_rows = parsed.where(F.col("reason").isNull()).select(*TABLE_COLUMNS, "path_bucket")
     if _exists(spark, landings):
-        old_latest = spark.read.schema(LANDINGS_SCHEMA).parquet(landings).join(touched, "dataset") \
-            .select("dataset", "path", "landed_at")
-        old_rows = spark.read.schema(TABLE_SCHEMA).parquet(table).join(touched, "dataset").select(*TABLE_COLUMNS)
+        old_latest = spark.read.schema(LANDINGS_SCHEMA).parquet(landings).join(touched, PARTITIONS) \
+            .select(*PARTITIONS, "path", "landed_at")
+        old_rows = spark.read.schema(TABLE_SCHEMA).parquet(table).join(touched, PARTITIONS) \
+            .select(*TABLE_COLUMNS, "path_bucket")
     else:
         old_latest = batch_latest.limit(0)
         old_rows = new_rows.limit(0)
-    latest = old_latest.unionByName(batch_latest).groupBy("dataset", "path").agg(F.max("landed_at").alias("landed_at"))
-    rows = old_rows.unionByName(new_rows).join(latest, ["dataset", "path", "landed_at"]) \
+    latest = old_latest.unionByName(batch_latest).groupBy(*PARTITIONS, "path") \
+        .agg(F.max("landed_at").alias("landed_at"))
+    rows = old_rows.unionByName(new_rows).join(latest, [*PARTITIONS, "path", "landed_at"]) \
         .dropDuplicates(["path", "line_no"])
     # Materialise before overwriting the partitions the merge has read.
-    rows, latest = freeze(rows.select(*TABLE_COLUMNS)), freeze(latest)
-    upsert_partitions(rows, table, ["dataset"])
-    upsert_partitions(latest, landings, ["dataset"])
+    rows, latest = freeze(rows.select(*TABLE_COLUMNS, "path_bucket")), freeze(latest)
+    upsert_partitions(rows, table, PARTITIONS)
+    upsert_partitions(latest, landings, PARTITIONS)
 
 
 def ingest_values(lines: DataFrame, table: str, landings: str, quarantine: str, checkpoint: str,

@@ -13,7 +13,7 @@ CASES = [
         "quantiles_by_dataset", "top_values_by_dataset", "equi_depth_buckets", "min_gap_by_dataset",
         "max_pairwise_distance", "max_pairwise_distance_blocked", "group_diameters", "sample_splitters",
         "sampled_bucket_offsets", "assign_buckets", "bucket_offsets", "cut_histogram_by_dataset",
-        "dedup_readings", "write_ordered",
+        "dedup_readings", "write_ordered", "late_readings_by_dataset",
     ]
 ] + [
     (probes, n) for n in ["pair_distances", "close_pairs", "probe_eccentricity", "cross_group_distances", "nearest_probe"]
