@@ -119,9 +119,52 @@ def sqrt_groups(n: Column) -> Column:
 
 
 def sample_sort(df: DataFrame, order_by: Sequence[str | Column], pos_col: str = "pos",
-                num_partitions: int | None = None) -> DataFrame:
-    """Ascending global sort that gives each row its 0-based position (row numbers, not ranks)."""
-    return rank_rows(df, order_by, pos_col=pos_col, num_partitions=num_partitions)
+                num_partitions: int | None = None, method: str = "range", id_col: str | None = None,
+                seed: str = "") -> DataFrame:
+    """Ascending global sort that gives each row its 0-based position (row numbers, not ranks).
+
+    ``method="range"`` uses ``rank_rows``.  ``method="splitters"`` is the classic sample sort over
+    two BIGINT columns ``order_by = [value, id]`` (nulls last): hash-sampled splitters, a bucket
+    per row by binary search, bucket offsets by an exclusive prefix sum, then row numbers within
+    each bucket.  Both give the same positions.
+    """
+    if method == "range":
+        return rank_rows(df, order_by, pos_col=pos_col, num_partitions=num_partitions)
+    if method != "splitters":
+        raise ValueError(f"unknown method {method!r}")
+    return _splitter_sort(df, order_by, pos_col, num_partitions, id_col, seed)
+
+
+def _splitter_sort(df: DataFrame, order_by: Sequence[str | Column], pos_col: str, num_partitions: int | None,
+                   id_col: str | None, seed: str) -> DataFrame:
+    from blockwise.functions.hashing import keep_at_rate
+    from blockwise.functions.search import count_le
+
+    value, ident = order_by
+    id_col = id_col or ident
+    # The bucket key is the whole sort key, so ties and a hot value spread over many buckets.
+    key = F.struct(F.col(value).isNull().alias("n"), F.coalesce(F.col(value), F.lit(0)).cast("long").alias("v"),
+                   F.col(ident).cast("long").alias("i"))
+    n = df.count()
+    # Positions do not depend on the number of buckets, so it follows the parallelism.
+    k = min(group_count(n), 4 * _partitions(df, num_partitions))
+    sample = df.where(keep_at_rate(F.col(id_col), F.lit(k), F.lit(max(n, 1)), seed)).select(key.alias("k"))
+    splitters = sorted(tuple(r["k"]) for r in sample.collect())
+    arr = F.array(*[F.struct(F.lit(a).alias("n"), F.lit(b).cast("long").alias("v"), F.lit(c).cast("long").alias("i"))
+                    for a, b, c in splitters]) if splitters else None
+    bucketed = df.withColumn("__key", key)
+    if arr is None:
+        bucketed = bucketed.withColumn("__bucket", F.lit(0).cast("long"))
+    else:
+        bucketed = bucketed.withColumn("__bucket", count_le(arr, len(splitters), F.col("__key")))
+    sizes = bucketed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = small_side(sizes.select(F.col("__bucket").alias("__ob"),
+                                      F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start")))
+    within = Window.partitionBy("__bucket").orderBy("__key")
+    placed = bucketed.join(offsets, F.col("__bucket") == F.col("__ob"))
+    pos = (F.col("__start") + F.row_number().over(within) - 1).cast("long").alias(pos_col)
+    return placed.select(*df.columns, pos)
 
 
 def top_k(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], k: int,
