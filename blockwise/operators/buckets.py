@@ -61,6 +61,33 @@ def bucket_offsets(df: DataFrame, bucket_col: str = "bucket") -> DataFrame:
     )
 
 
+def bucket_offsets_by_sort(rows: DataFrame, splitters: DataFrame, col: str = "v",
+                           num_partitions: int | None = None) -> DataFrame:
+    """``bucket_offsets(assign_buckets(rows, splitters))`` for a splitter set of any size.
+
+    Rows and splitters are positioned together, a splitter before rows of the same value.  With
+    splitters s_0 <= s_1 <= ..., the rows before splitter b number R_b = position - b, and bucket
+    b (rows with b splitters <= v) holds R_b - R_(b-1) rows from R_(b-1) on.  Only the splitters'
+    positions are needed, so nothing is looked up per row and no array is held in the plan.
+    """
+    both = rows.where(F.col(col).isNotNull()).select(F.col(col).alias("__v"), F.lit(1).alias("__kind")) \
+        .unionByName(splitters.select(F.col(col).alias("__v"), F.lit(0).alias("__kind")))
+    ranked = rank_rows(both, ["__v", "__kind"], pos_col="__p", num_partitions=num_partitions)
+    marks = ranked.where(F.col("__kind") == 0).select("__p")
+    total = rows.where(F.col(col).isNotNull()).count()
+    # Each splitter's index among the splitters, also by distributed positions.
+    indexed = rank_rows(marks, ["__p"], pos_col="b", num_partitions=num_partitions)
+    t = indexed.count()
+    ends = indexed.select("b", (F.col("__p") - F.col("b")).alias("r")).unionByName(
+        rows.sparkSession.createDataFrame([(t, total)], "b long, r long"))
+    # The previous boundary of each bucket, by an equi-join on b - 1 rather than a window.
+    prev = ends.select((F.col("b") + 1).alias("b"), F.col("r").alias("start"))
+    sized = ends.join(prev, "b", "left").select("b", "r", F.coalesce("start", F.lit(0).cast("long")).alias("start"))
+    return sized.where(F.col("r") > F.col("start")).select(
+        F.col("b").alias("bucket"), (F.col("r") - F.col("start")).alias("n_rows"), F.col("start").alias("start_pos")
+    )
+
+
 def equi_depth_buckets(df: DataFrame, k: int, order_by: Sequence[str | Column], partition_by: Sequence[str],
                        col: str = "v", num_partitions: int | None = None) -> DataFrame:
     """Split each group's ordered rows into ``k`` buckets of equal row count.

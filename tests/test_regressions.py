@@ -176,3 +176,14 @@ def test_splitter_sort_equals_range_sort(spark, parts):
     b = sorted(tuple(r) for r in ranking.sample_sort(df, ["v", "id"], method="splitters", num_partitions=8).collect())
     assert a == b
     assert sorted(r[2] for r in b) == list(range(3000))
+
+
+def test_bucket_offsets_by_sort_equals_lookup(spark):
+    rng = random.Random(33)
+    vals = [rng.choice([None, 5, 5, rng.randint(-100, 100)]) for _ in range(2000)]
+    df = ints(spark, vals, 4)
+    for spl in ([], [5], [5, 5], [-200], [200], sorted(rng.randint(-120, 120) for _ in range(40))):
+        splitters = spark.createDataFrame([(s,) for s in spl], "v long")
+        want = sorted(tuple(r) for r in buckets.bucket_offsets(buckets.assign_buckets(df, spl)).collect())
+        got = sorted(tuple(r) for r in buckets.bucket_offsets_by_sort(df, splitters).collect())
+        assert got == want, spl
