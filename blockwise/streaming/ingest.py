@@ -3,7 +3,8 @@
 Each micro-batch of landed lines is merged into the table per dataset partition: for every
 path the latest landing seen so far (in the batch or before it) wins, all rows of older copies
 of that path are removed, and identical repeated lines count once.  A side table keeps each
-path's latest landing time, so a newer copy with no valid line still removes the old rows.
+path's latest landing time, so a newer copy with no valid line still removes the old rows (a
+partition left empty keeps one marker row with a NULL path, which readers skip).
 Invalid lines of each batch go to ``quarantine/batch=<id>``.  Merging the same batch twice gives
 the same table, so a batch retried after a failure does no harm.
 """
@@ -53,7 +54,7 @@ def merge_batch(batch: DataFrame, batch_id: int, table: str, landings: str, quar
         old_latest = spark.read.schema(LANDINGS_SCHEMA).parquet(landings).join(touched, PARTITIONS) \
             .select(*PARTITIONS, "path", "landed_at")
         old_rows = spark.read.schema(TABLE_SCHEMA).parquet(table).join(touched, PARTITIONS) \
-            .select(*TABLE_COLUMNS, "path_bucket")
+            .where(F.col("path").isNotNull()).select(*TABLE_COLUMNS, "path_bucket")
     else:
         old_latest = batch_latest.limit(0)
         old_rows = new_rows.limit(0)
@@ -61,8 +62,16 @@ def merge_batch(batch: DataFrame, batch_id: int, table: str, landings: str, quar
         .agg(F.max("landed_at").alias("landed_at"))
     rows = old_rows.unionByName(new_rows).join(latest, [*PARTITIONS, "path", "landed_at"]) \
         .dropDuplicates(["path", "line_no"])
+    rows = rows.select(*TABLE_COLUMNS, "path_bucket")
+    # A touched partition left without rows gets one marker row (NULL path), so that the
+    # overwrite still replaces it; readers drop the markers.
+    emptied = touched.join(rows.select(*PARTITIONS).distinct(), PARTITIONS, "left_anti")
+    markers = emptied.select(
+        "dataset", F.lit(None).cast("string").alias("path"), F.lit(None).cast("long").alias("line_no"),
+        F.lit(None).cast("long").alias("v"), F.lit(None).cast("timestamp").alias("landed_at"), "path_bucket",
+    )
     # Materialise before overwriting the partitions the merge has read.
-    rows, latest = freeze(rows.select(*TABLE_COLUMNS, "path_bucket")), freeze(latest)
+    rows, latest = freeze(rows.unionByName(markers)), freeze(latest)
     upsert_partitions(rows, table, PARTITIONS)
     upsert_partitions(latest, landings, PARTITIONS)
 
@@ -81,4 +90,4 @@ def ingest_values(lines: DataFrame, table: str, landings: str, quarantine: str,
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """The typed table of current valid values."""
-    return spark.read.schema(TABLE_SCHEMA).parquet(table).select(*TABLE_COLUMNS)
+    return spark.read.schema(TABLE_SCHEMA).parquet(table).where(F.col("path").isNotNull()).select(*TABLE_COLUMNS)

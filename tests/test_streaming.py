@@ -83,7 +83,7 @@ def test_stream_ingest_replaces_older_copies(spark):
     # Made-up landed lines: a first copy, an identical repeat, then a shorter newer copy.
     first = spark.createDataFrame([(path, 1, "1", t1), (path, 2, "2", t1), (path, 3, "x", t1)], schema)
     repeat = spark.createDataFrame([(path, 1, "1", t1), ("landing/values/d2/g.txt", 1, "9", t1)], schema)
-    newer = spark.createDataFrame([(path, 1, "10", t2)], schema)
+    newer = spark.createDataFrame([(path, 1, "10", t2), ("landing/values/d2/g.txt", 1, "n/a", t2)], schema)
     holder = {}
 
     def start(stream, out, ckpt):
@@ -92,4 +92,5 @@ def test_stream_ingest_replaces_older_copies(spark):
 
     run_twice(spark, [first, repeat, newer], start)
     got = sorted((r["dataset"], r["path"], r["line_no"], r["v"]) for r in ingest.read_table(spark, holder["t"]).collect())
-    assert got == [("d1", path, 1, 10), ("d2", "landing/values/d2/g.txt", 1, 9)]
+    # The newer copy of g.txt holds no valid line, so its older rows are gone too.
+    assert got == [("d1", path, 1, 10)]
