@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,10 +57,16 @@ def freeze(df: DataFrame) -> DataFrame:
     """Materialise ``df`` with a reliable checkpoint and cut its lineage.
 
     The result keeps its partitions exactly, so partition ids and in-partition row numbers
-    computed on it are the same every time it is read.
+    computed on it are the same every time it is read.  The input is persisted while the
+    checkpoint is written, so it is computed once rather than once for the action and again for
+    the files; the cache is released afterwards.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
