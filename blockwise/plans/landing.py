@@ -4,7 +4,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blockwise.plans.landing_sql import PARSED_TRIPLE_LINES, PARSED_VALUE_LINES
 from blockwise.session import table

@@ -27,6 +27,14 @@ def write_ordered(df: DataFrame, key: Sequence[str | Column], path: str, fmt: st
     ordered.write.mode(mode).format(fmt).save(path)
 
 
+def path_exists(spark, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
 def upsert_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
     """Replace exactly the partitions present in ``df`` and keep all others (an upsert by key).
 

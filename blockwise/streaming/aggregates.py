@@ -77,8 +77,10 @@ def hourly_counts_by_dataset(stream: DataFrame, output: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
     """Per dataset and UTC hour of observed_at: rows, non-null values and their exact sum.
 
-    Late rows update their hour whenever they arrive; each batch rewrites the result table
-    from the complete state, so a retried batch writes the same table.
+    Late rows update their hour whenever they arrive.  The result has one row per dataset and
+    hour, tiny next to the readings, and late rows touch many hours of every dataset in each
+    batch, so each batch rewrites the result from the complete state (a retried batch writes
+    the same table).
     """
     hours = stream.groupBy("dataset", F.window("observed_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count("v").alias("n_values"), exact_sum("v").alias("sum_v")
@@ -92,6 +94,11 @@ def hourly_counts_by_dataset(stream: DataFrame, output: str, checkpoint: str,
     return _start(hours, "complete", checkpoint, write, available_now)
 
 
+def read_hourly_counts(spark, output: str) -> DataFrame:
+    """The hourly result table as (dataset, window_start, n_rows, n_values, sum_v)."""
+    return spark.read.parquet(output).select("dataset", "window_start", "n_rows", "n_values", "sum_v")
+
+
 def windowed_mean_with_watermark(stream: DataFrame, output: str, checkpoint: str, delay: str = "1 hour",
                                  available_now: bool = True) -> StreamingQuery:
     """Hourly exact mean per dataset, emitted once when the watermark on observed_at passes the

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blockwise.session import freeze
 from blockwise.sources import values
-from blockwise.sources.sinks import upsert_partitions
+from blockwise.sources.sinks import path_exists, upsert_partitions
 
 TABLE_COLUMNS = ["dataset", "path", "line_no", "v", "landed_at"]
 # Storage is partitioned by dataset and a hash bucket of the path, so a batch rewrites only the
@@ -30,13 +30,6 @@ TABLE_SCHEMA = "path string, line_no bigint, v bigint, landed_at timestamp, data
 LANDINGS_SCHEMA = "path string, landed_at timestamp, dataset string, path_bucket bigint"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def merge_batch(batch: DataFrame, batch_id: int, table: str, landings: str, quarantine: str) -> None:
     """Merge one batch of landed lines into the typed ``table`` and the ``landings`` side table."""
     spark = batch.sparkSession
@@ -50,7 +43,7 @@ def merge_batch(batch: DataFrame, batch_id: int, table: str, landings: str, quar
     touched = F.broadcast(parsed.select(*PARTITIONS).distinct())
     batch_latest = parsed.groupBy(*PARTITIONS, "path").agg(F.max("landed_at").alias("landed_at"))
     new_rows = parsed.where(F.col("reason").isNull()).select(*TABLE_COLUMNS, "path_bucket")
-    if _exists(spark, landings):
+    if path_exists(spark, landings):
         old_latest = spark.read.schema(LANDINGS_SCHEMA).parquet(landings).join(touched, PARTITIONS) \
             .select(*PARTITIONS, "path", "landed_at")
         old_rows = spark.read.schema(TABLE_SCHEMA).parquet(table).join(touched, PARTITIONS) \

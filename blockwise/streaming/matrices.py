@@ -15,8 +15,9 @@ def matvec(cells: DataFrame, vector: DataFrame, output: str, checkpoint: str,
     """(matrix, i, y) for a stream of cells against a static vector table.
 
     The vector is summed per (matrix, j) once and joined to each batch of cells (broadcast when
-    its size allows); the per-row sums are streaming state, and each batch rewrites the result
-    table from the complete state.
+    its size allows); the per-row sums are streaming state.  The result has one row per matrix
+    row, far smaller than the cells, and each batch of cells touches rows all over it, so each
+    batch rewrites the result from the complete state (a retried batch writes the same table).
     """
     x = small_side(canonical_vector(vector))
     products = cells.where(F.col("a").isNotNull()).join(x, ["matrix", "j"]) \
@@ -28,3 +29,8 @@ def matvec(cells: DataFrame, vector: DataFrame, output: str, checkpoint: str,
     writer = products.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def read_products(spark, output: str) -> DataFrame:
+    """The result table as (matrix, i, y)."""
+    return spark.read.parquet(output).select("matrix", "i", "y")

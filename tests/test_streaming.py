@@ -4,7 +4,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from blockwise.operators import aggregates as batch
 from blockwise.streaming import aggregates, ingest, matrices
@@ -61,7 +60,7 @@ def test_hourly_counts_include_late_rows(spark):
     b1, b2 = reading_batches(spark)
     out = run_twice(spark, [b1, b2], aggregates.hourly_counts_by_dataset)
     got = {(r["dataset"], r["window_start"]): (r["n_rows"], r["n_values"], r["sum_v"])
-           for r in spark.read.parquet(out).collect()}
+           for r in aggregates.read_hourly_counts(spark, out).collect()}
     t0 = dt.datetime(2026, 1, 1)
     assert got[("b", t0 - dt.timedelta(days=3))] == (1, 1, 2 ** 62)
     assert got[("b", t0)] == (3, 3, 3 * 2 ** 62)
@@ -72,7 +71,7 @@ def test_stream_matvec(spark):
     more = spark.createDataFrame([("m", 0, 0, 2), ("m", 2, 1, 1)], "matrix string, i long, j long, a long")
     vec = spark.createDataFrame([("m", 0, 5), ("m", 1, 7)], "matrix string, j long, x long")
     out = run_twice(spark, [cells, more], lambda s, o, c: matrices.matvec(s, vec, o, c))
-    got = sorted((r["i"], r["y"]) for r in spark.read.parquet(out).collect())
+    got = sorted((r["i"], r["y"]) for r in matrices.read_products(spark, out).collect())
     assert got == [(0, 41), (2, 7)]
 
 
