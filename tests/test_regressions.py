@@ -187,3 +187,13 @@ def test_bucket_offsets_by_sort_equals_lookup(spark):
         want = sorted(tuple(r) for r in buckets.bucket_offsets(buckets.assign_buckets(df, spl)).collect())
         got = sorted(tuple(r) for r in buckets.bucket_offsets_by_sort(df, splitters).collect())
         assert got == want, spl
+
+
+def test_hot_group_is_split_across_partitions(spark):
+    # A third of the rows share one dataset and one value.
+    rows = [(i, "hot" if i % 3 == 0 else f"d{i % 7}", 0 if i % 3 == 0 else i % 50) for i in range(6000)]
+    df = spark.createDataFrame(rows, "id long, dataset string, v long").repartition(4)
+    ranked = ranking.rank_rows(df, ["v", "id"], ["dataset"], num_partitions=8)
+    hot = ranked.where(F.col("dataset") == "hot")
+    assert hot.select(F.spark_partition_id()).distinct().count() >= 3
+    assert sorted(r["pos"] for r in hot.collect()) == list(range(2000))
