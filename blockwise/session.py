@@ -69,13 +69,14 @@ def freeze(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Materialise a derived table and hint a broadcast only if its size is proven small.
+def small_side(df: DataFrame, limit: int | None = None) -> DataFrame:
+    """Materialise a derived table and hint a broadcast only if its size is proven small
+    (at most ``limit`` rows, by default ``BROADCAST_ROW_LIMIT``).
 
     Larger tables are returned as they are and joined by a shuffle.
     """
     frozen = freeze(df)
-    if frozen.count() <= limit:
+    if frozen.count() <= (BROADCAST_ROW_LIMIT if limit is None else limit):
         return F.broadcast(frozen)
     return frozen
 

@@ -197,3 +197,27 @@ def test_hot_group_is_split_across_partitions(spark):
     hot = ranked.where(F.col("dataset") == "hot")
     assert hot.select(F.spark_partition_id()).distinct().count() >= 3
     assert sorted(r["pos"] for r in hot.collect()) == list(range(2000))
+
+
+def test_results_hold_without_broadcast(spark, monkeypatch):
+    import blockwise.session as session
+
+    monkeypatch.setattr(session, "BROADCAST_ROW_LIMIT", 0)
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    try:
+        c, v = cells_vec(spark, [(0, 0, 2), (0, 1, 3), (1, 1, 4), (1, 1, 1)], [(0, 5), (1, 7), (1, 1)])
+        prod = linalg.matvec(c, v)
+        assert product(prod) == [(0, 34), (1, 40)]
+        assert "BroadcastHashJoin" not in prod._jdf.queryExecution().executedPlan().toString()
+        vals = [random.Random(8).randint(-30, 30) for _ in range(700)]
+        got = ranking.sample_sort(ints(spark, vals, 3), ["v", "id"], num_partitions=5).select("pos", "v").collect()
+        assert sorted((r["pos"], r["v"]) for r in got) == list(enumerate(sorted(vals)))
+    finally:
+        for k, val in saved.items():
+            if val is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, val)
