@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockwise.llm.rows import add_columns, written
+from blockwise.llm.rows import add_columns, map_arrow, written
 
 # A repeated run of lines is removed from this number of words on.
 MIN_WORDS = 51
@@ -72,7 +72,7 @@ def _windows(found: DataFrame, min_words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), ks, sizes], names=["id", "th", "k", "size"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(spell, f"id {kind}, th long, k int, size int")
+    return map_arrow(texts, spell, f"id {kind}, th long, k int, size int")
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:

@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockwise.llm import decontamination, line_dedup, segmentation, simhash, toxicity
+from blockwise.llm import (decontamination, language_id, licences, line_dedup, quality_classifier, quality_rules, segmentation, simhash,
+                           toxicity, url_filter)
+from blockwise.llm.rows import crc_remainder
 from blockwise.session import table
 
 
@@ -53,3 +55,41 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability per toxicity category, and whether it is toxic."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return toxicity.score_toxicity(docs, table(spark, folder, "labels")).drop("text")
+
+
+def quality_rules_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text statistics and whether it passes the quality rules."""
+    return quality_rules.apply_rules(table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality between 0 and 1; a quarter of the ids is never learned from."""
+    docs, labels = table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels")
+    held_out = crc_remainder(F.col("doc_id"), 4) == 2
+    scored = quality_classifier.score_quality(docs, labels, train_where=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+URL_RULES = [
+    url_filter.Rule("net", "/", "block"), url_filter.Rule("example.net", "/en/", "allow"),
+    url_filter.Rule("example.com", "/de/", "block"), url_filter.Rule("org", "/fr/", "allow"),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, and by which rule if one fits."""
+    pages = table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.filter_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "log_ratio")
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents, and lines of documents, that are a known licence or licence notice."""
+    return licences.find_licences(table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language; a fifth of the ids is never learned from."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = crc_remainder(F.col("doc_id"), 5) == 0
+    found = language_id.identify_language(docs, train_where=~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "lang_shares")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,6 +15,20 @@ from pyspark.sql import types as T
 from blockwise.session import work_path
 
 
+_shipped: set[str] = set()
+
+
+def map_arrow(df: DataFrame, run: Callable, schema: T.StructType | str) -> DataFrame:
+    """``df.mapInArrow`` for functions of this package, which is sent to the executors once per
+    application, so that it need not be installed there."""
+    context, package = df.sparkSession.sparkContext, Path(__file__).parents[1]
+    if context.applicationId not in _shipped and package.is_dir():
+        archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='blockwise-')}/{package.name}", "zip", package.parent, package.name)
+        context.addPyFile(archive)
+        _shipped.add(context.applicationId)
+    return df.mapInArrow(run, schema)
+
+
 def add_columns(df: DataFrame, compute: Callable[..., list], inputs: Sequence[str],
                 fields: Sequence[tuple[str, str]], slice_rows: int = 256) -> DataFrame:
     """Append columns that Python computes from whole rows, a slice of an Arrow batch at a time.
@@ -37,7 +54,7 @@ def add_columns(df: DataFrame, compute: Callable[..., list], inputs: Sequence[st
                 arrays = [x if isinstance(x, pa.Array) else pa.array(x, k) for x, k in zip(made, kinds)]
                 yield pa.RecordBatch.from_arrays([batch.column(i) for i in kept] + arrays, names=schema.names)
 
-    return df.mapInArrow(run, schema)
+    return map_arrow(df, run, schema)
 
 
 def written(df: DataFrame, name: str) -> DataFrame:

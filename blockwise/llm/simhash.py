@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockwise.llm.components import connected_components
-from blockwise.llm.rows import add_columns, written
+from blockwise.llm.rows import add_columns, map_arrow, written
 
 BITS = 64
 SEED = 42
@@ -137,7 +137,7 @@ def linked_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
         a, b = _links(np.sort(own), key[0].as_py(), bits, radius)
         return pa.table({"u": a.view(np.int64), "v": b.view(np.int64)})
 
-    sent = prints.select("fp").mapInArrow(packets, "bucket long, fp long")
+    sent = map_arrow(prints.select("fp"), packets, "bucket long, fp long")
     return sent.groupBy("bucket").applyInArrow(match, "u long, v long")
 
 
