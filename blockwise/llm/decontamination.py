@@ -25,7 +25,8 @@ WINDOW = 13
 # A larger benchmark is split over several automata, all applied in the same pass over the rows.
 ITEM_BYTES = 1 << 19
 
-_WORD = re.compile(r"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
+# Words in the original text, so with capitals.
+_WORD = re.compile(r"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 # Every ASCII byte that is no letter or digit becomes a space; bytes beyond ASCII stay.
 _FOLD = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
 

@@ -278,13 +278,15 @@ class _Search:
         end = int(np.searchsorted(-before, -LEAST_MASS))
         left = -np.expm1(share[at:end])
         if gone and len(left):
-            left[0] = 1 - np.exp(self.lattice.log_share[[*gone, edges[at]]].astype(np.float64)).sum()
+            gone = (*gone, int(edges[at]))
+            free = [e for e in self.lattice.edges_of(gone[0]) if e not in gone]
+            left[0] = np.exp(self.lattice.log_share[free].astype(np.float64)).sum()
         mass = before[at:end] + np.log(np.maximum(left, 1e-300))
         score = -np.logaddexp(-self.bound, np.log(-np.log(self.draw(len(left)))) - mass)
-        score[left <= 1e-12] = -np.inf
+        score[left <= 0] = -np.inf
         for k in np.argsort(-score)[:self.most].tolist():
             if score[k] > -np.inf:
-                heapq.heappush(self.queue, (-float(score[k]), len(self.paths) - 1, at + k, (*gone, int(edges[at])) if k == 0 else (int(edges[at + k]),)))
+                heapq.heappush(self.queue, (-float(score[k]), len(self.paths) - 1, at + k, gone if gone and k == 0 else (int(edges[at + k]),)))
 
 
 _lattices: dict[str, Lattice] = {}
