@@ -30,7 +30,7 @@ from blockwise.llm.rows import add_columns
 # Segmentations drawn per text.
 SAMPLES = 2
 # Lattice edges that a worker keeps; then it starts afresh.
-EDGES_KEPT = 1 << 23
+EDGES_KEPT = 3 << 21
 # A node whose share of the probability is below e to this power cannot be drawn in doubles.
 LEAST_MASS = -45.0
 
@@ -106,15 +106,16 @@ class Lattice:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        by_length: dict[int, list[tuple[int, int]]] = {}
+        # By length: hashes of all beginnings of pieces, with the piece's id where it is whole.
+        by_length: dict[int, dict[int, int]] = {}
         for i in np.flatnonzero(vocabulary.ordinary):
-            text = vocabulary.pieces[i].decode()
-            h = 0
-            for c in text:
+            text, h = vocabulary.pieces[i].decode(), 0
+            for n, c in enumerate(text, 1):
                 h = (h * int(_BASE) + ord(c) + 1) % 2 ** 64
-            by_length.setdefault(len(text), []).append((h, int(i)))
+                by_length.setdefault(n, {}).setdefault(h, -1)
+            by_length[len(text)][h] = int(i)
         self.longest = max(by_length)
-        self.known = {n: tuple(np.array(x, t) for x, t in zip(zip(*sorted(v)), (np.uint64, np.int64))) for n, v in by_length.items()}
+        self.known = {n: tuple(np.array(x, t) for x, t in zip(zip(*sorted(v.items())), (np.uint64, np.int64))) for n, v in by_length.items()}
         self.clear()
 
     def clear(self) -> None:
@@ -131,12 +132,14 @@ class Lattice:
         """The first node of each word; new words are added."""
         get = self.words.get
         found = [get(u, -1) for u in units]
-        if -1 in found:
-            new = list(dict.fromkeys(u for u, at in zip(units, found) if at < 0))
+        nodes = np.array(found, np.int64)
+        missing = np.flatnonzero(nodes < 0).tolist()
+        if missing:
+            new = list(dict.fromkeys([units[k] for k in missing]))
             for k in range(0, len(new), 4096):
                 self._learn(new[k:k + 4096])
-            found = [self.words[u] for u in units]
-        return np.array(found, np.int64)
+            nodes[missing] = [self.words[units[k]] for k in missing]
+        return nodes
 
     def _learn(self, words: list[str]) -> None:
         units = [" " + w for w in words]
@@ -151,11 +154,12 @@ class Lattice:
             if not len(at):
                 break
             h[at] = h[at] * _BASE + (code[at + length - 1] + 1).astype(np.uint64)
-            hashes, ids = self.known.get(length, self.known[1])
+            hashes, ids = self.known[length]
             where = np.minimum(np.searchsorted(hashes, h[at]), len(hashes) - 1)
-            hit = hashes[where] == h[at]
-            own = ids[where[hit]]
-            found.append((at[hit], np.full(len(own), length), own, self.vocabulary.log_prob[own]))
+            begins = hashes[where] == h[at]
+            at, own = at[begins], ids[where[begins]]
+            whole = own >= 0
+            found.append((at[whole], np.full(int(whole.sum()), length), own[whole], self.vocabulary.log_prob[own[whole]]))
         # A character without a piece of its own becomes its bytes.
         other = np.ones(n, bool)
         other[found[0][0]] = False
