@@ -2,7 +2,7 @@
 
 ``avg`` over BIGINT works in doubles and loses integers above 2^53, and a BIGINT ``sum`` can
 overflow.  Sums are therefore kept as DECIMAL(38,0), and a mean ``s / n`` is formed from the
-integer quotient plus an 18-digit fraction, both exact, before one final rounding to double.
+integer quotient and 54 exact digits of the fraction, before one final rounding to double.
 """
 
 from __future__ import annotations
@@ -25,11 +25,16 @@ def exact_mean(sum_col: str, count_col: str) -> Column:
     ``sum_col`` is a DECIMAL(38,0) column and ``count_col`` a BIGINT column, both by name.
     The quotient fits a BIGINT because a mean lies between the smallest and largest value.
     """
-    s, n = f"`{sum_col}`", f"nullif(`{count_col}`, 0)"
-    scale = "CAST(1000000000000000000 AS DECIMAL(19,0))"
-    whole = f"CAST({s} DIV {n} AS DECIMAL(19,0))"
-    fraction = f"CAST(CAST((({s} % {n}) * {scale}) DIV {n} AS DECIMAL(18,0)) / {scale} AS DECIMAL(18,18))"
-    return F.expr(f"CAST({whole} + {fraction} AS DOUBLE)")
+    s, n = f"abs(`{sum_col}`)", f"nullif(`{count_col}`, 0)"
+    digits, rest = [f"CAST({s} DIV {n} AS STRING)", "'.'"], f"({s} % {n})"
+    for _ in range(3):
+        scaled = f"({rest} * CAST(1000000000000000000 AS DECIMAL(19,0)))"
+        digits.append(f"lpad(CAST({scaled} DIV {n} AS STRING), 18, '0')")
+        rest = f"({scaled} % {n})"
+    # A last digit tells a number just above the digits before it from one that ends there, which
+    # decides between two doubles at the same distance.
+    sign, more = f"if(`{sum_col}` < 0, '-', '')", f"if({rest} > 0, '1', '0')"
+    return F.expr(f"CAST(concat({sign}, {', '.join(digits)}, {more}) AS DOUBLE)")
 
 
 def isqrt_floor(n: Column) -> Column:
