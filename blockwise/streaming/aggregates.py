@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blockwise.functions.numeric import exact_mean, exact_sum
-from blockwise.sources.sinks import upsert_partitions
+from blockwise.sources.sinks import path_exists, upsert_partitions
 
 
 def _start(stream: DataFrame, mode: str, checkpoint: str, batch_fn, available_now: bool) -> StreamingQuery:
@@ -57,20 +57,25 @@ def range_by_dataset(stream: DataFrame, output: str, checkpoint: str, available_
     return _start(state, "update", checkpoint, upsert_by_dataset(output, finish), available_now)
 
 
-def dedup_readings(stream: DataFrame, output: str, checkpoint: str, delay: str = "1 day",
-                   available_now: bool = True) -> StreamingQuery:
-    """Pass each reading on once, appending to the Parquet table ``output``.
+def dedup_readings(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Pass each reading on once, in whatever order its copies arrive, to the Parquet table
+    ``output``.
 
-    Copies of a reading are identical, loaded_at included, so deduplicating on
-    (reading_id, loaded_at) under a watermark on loaded_at drops every copy while the state only
-    holds the last ``delay`` of arrivals.  The stream must arrive in about loaded_at order.
+    Copies of a reading are identical, loaded_at included, so a batch only compares its rows with
+    stored ones of the same days of loaded_at.  Each batch writes a folder of its own; a batch that
+    runs again after a stop replaces that folder.
     """
-    once = stream.withWatermark("loaded_at", delay).dropDuplicates(["reading_id", "loaded_at"])
-    writer = (once.select("reading_id", "dataset", "v", "observed_at", "loaded_at").writeStream
-              .outputMode("append").format("parquet").option("path", output)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.select("reading_id", "dataset", "v", "observed_at", "loaded_at").dropDuplicates(["reading_id"])
+        fresh = fresh.withColumn("loaded_day", F.to_date("loaded_at"))
+        if path_exists(spark, output):
+            stored = spark.read.schema("reading_id long, batch long, loaded_day date").parquet(output).where(F.col("batch") != batch_id)
+            days = fresh.select("loaded_day").distinct()
+            fresh = fresh.join(stored.join(days, "loaded_day", "left_semi"), "reading_id", "left_anti")
+        fresh.write.mode("overwrite").partitionBy("loaded_day").parquet(f"{output}/batch={batch_id}")
+
+    return _start(stream, "append", checkpoint, write, available_now)
 
 
 def hourly_counts_by_dataset(stream: DataFrame, output: str, checkpoint: str,
