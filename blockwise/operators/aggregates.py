@@ -44,11 +44,13 @@ def count_distinct_two_level(df: DataFrame, group: Column, col: str = "v",
                              by: Sequence[str] = ()) -> DataFrame:
     """Exact distinct count after deduplicating within groups.
 
-    Each group keeps its distinct values; each value keeps one owner group (the smallest); the
-    owners' counts are added.  A value in several groups is counted once.
+    Each group keeps its distinct values with their numbers of rows; each value is owned by the
+    group that has most of its rows (the smallest group on ties); the owners' counts are added.  A
+    value in several groups is counted once.
     """
-    local = df.where(F.col(col).isNotNull()).select(*by, group.alias("__g"), col).dropDuplicates()
-    owners = local.groupBy(*by, col).agg(F.min("__g").alias("__g"))
+    local = df.where(F.col(col).isNotNull()).groupBy(*by, group.alias("__g"), col).agg(F.count(F.lit(1)).alias("__n"))
+    best = F.max(F.struct(F.col("__n"), (-F.col("__g")).alias("__minus")))
+    owners = local.groupBy(*by, col).agg((-best["__minus"]).alias("__g"))
     per_group = owners.groupBy(*by, "__g").agg(F.count(F.lit(1)).alias("__c"))
     counted = per_group.groupBy(*by).agg(F.sum("__c").cast("long").alias("n_distinct"))
     if not by:
@@ -93,12 +95,13 @@ def profile(df: DataFrame, col: str = "v", id_col: str = "reading_id", by: Seque
     )
 
 
-def approx_count_distinct(df: DataFrame, col: str = "v", by: Sequence[str] = (),
-                          rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct non-null values, in bounded memory per group."""
-    return df.groupBy(*by).agg(
-        F.approx_count_distinct(col, rsd).cast("double").alias("n_distinct_est")
-    )
+def approx_count_distinct(df: DataFrame, col: str = "v", by: Sequence[str] = (), log_k: int = 14) -> DataFrame:
+    """Estimate of the distinct non-null values from a sketch of at most 2^``log_k`` slots per group.
+
+    Groups with few distinct values are counted almost exactly, large ones to about one percent.
+    """
+    sketches = df.groupBy(*by).agg(F.hll_sketch_agg(F.col(col), F.lit(log_k)).alias("__sketch"))
+    return sketches.select(*by, F.hll_sketch_estimate("__sketch").cast("double").alias("n_distinct_est"))
 
 
 def value_range(df: DataFrame, col: str = "v", by: Sequence[str] = ()) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from blockwise.functions.hashing import keep_at_rate
 from blockwise.functions.search import LITERAL_ARRAY_LIMIT, sorted_literal, with_count_le
 from blockwise.operators.ranking import group_count, rank_rows
-from blockwise.session import small_side
+from blockwise.session import freeze, small_side
 
 
 def sample_splitters(df: DataFrame, col: str = "v", id_col: str = "reading_id", k: int | None = None,
@@ -65,27 +65,25 @@ def bucket_offsets_by_sort(rows: DataFrame, splitters: DataFrame, col: str = "v"
                            num_partitions: int | None = None) -> DataFrame:
     """``bucket_offsets(assign_buckets(rows, splitters))`` for a splitter set of any size.
 
-    Rows and splitters are positioned together, a splitter before rows of the same value.  With
-    splitters s_0 <= s_1 <= ..., the rows before splitter b number R_b = position - b, and bucket
-    b (rows with b splitters <= v) holds R_b - R_(b-1) rows from R_(b-1) on.  Only the splitters'
-    positions are needed, so nothing is looked up per row and no array is held in the plan.
+    Rows and splitters are counted per distinct value first, so a very frequent value is one row
+    from then on.  Running totals over the sorted values then give each value its bucket (the
+    splitters up to it) and the rows before it.  The totals are formed within each range partition
+    and added to the sums of the partitions before, one row each.
     """
-    both = rows.where(F.col(col).isNotNull()).select(F.col(col).alias("__v"), F.lit(1).alias("__kind")) \
-        .unionByName(splitters.select(F.col(col).alias("__v"), F.lit(0).alias("__kind")))
-    ranked = rank_rows(both, ["__v", "__kind"], pos_col="__p", num_partitions=num_partitions)
-    marks = ranked.where(F.col("__kind") == 0).select("__p")
-    total = rows.where(F.col(col).isNotNull()).count()
-    # Each splitter's index among the splitters, also by distributed positions.
-    indexed = rank_rows(marks, ["__p"], pos_col="b", num_partitions=num_partitions)
-    t = indexed.count()
-    ends = indexed.select("b", (F.col("__p") - F.col("b")).alias("r")).unionByName(
-        rows.sparkSession.createDataFrame([(t, total)], "b long, r long"))
-    # The previous boundary of each bucket, by an equi-join on b - 1 rather than a window.
-    prev = ends.select((F.col("b") + 1).alias("b"), F.col("r").alias("start"))
-    sized = ends.join(prev, "b", "left").select("b", "r", F.coalesce("start", F.lit(0).cast("long")).alias("start"))
-    return sized.where(F.col("r") > F.col("start")).select(
-        F.col("b").alias("bucket"), (F.col("r") - F.col("start")).alias("n_rows"), F.col("start").alias("start_pos")
-    )
+    both = rows.where(F.col(col).isNotNull()).select(F.col(col).alias("__v"), F.lit(1).alias("__n"), F.lit(0).alias("__s")) \
+        .unionByName(splitters.select(F.col(col).alias("__v"), F.lit(0).alias("__n"), F.lit(1).alias("__s")))
+    counts = both.groupBy("__v").agg(F.sum("__n").alias("__n"), F.sum("__s").alias("__s"))
+    ranged = counts.repartitionByRange(num_partitions, "__v") if num_partitions else counts.repartitionByRange("__v")
+    placed = freeze(ranged).withColumn("__pid", F.spark_partition_id())
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    sums = placed.groupBy("__pid").agg(F.sum("__n").alias("__pn"), F.sum("__s").alias("__ps"))
+    offsets = small_side(sums.select(F.col("__pid").alias("__at"), F.coalesce(F.sum("__pn").over(before), F.lit(0)).alias("__n0"),
+                                     F.coalesce(F.sum("__ps").over(before), F.lit(0)).alias("__s0")))
+    up_to = Window.partitionBy("__pid").orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = placed.withColumn("__un", F.sum("__n").over(up_to)).withColumn("__us", F.sum("__s").over(up_to))
+    found = totals.where("__n > 0").join(offsets, F.col("__pid") == F.col("__at"))
+    return found.groupBy((F.col("__s0") + F.col("__us")).alias("bucket")).agg(
+        F.sum("__n").alias("n_rows"), F.min(F.col("__n0") + F.col("__un") - F.col("__n")).alias("start_pos"))
 
 
 def equi_depth_buckets(df: DataFrame, k: int, order_by: Sequence[str | Column], partition_by: Sequence[str],

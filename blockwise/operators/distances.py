@@ -147,7 +147,7 @@ def close_pairs(df: DataFrame, d: int, col: str = "v", id_col: str = "id") -> Da
     """
     w = max(int(d), 1)
     rows = _present(df, col).select(F.col(id_col).alias("__id"), F.col(col).alias("__v"),
-                                    F.floor(F.col(col) / F.lit(w)).cast("long").alias("__band"))
+                                    F.expr(f"(`{col}` - pmod(`{col}`, {w}L)) div {w}L").alias("__band"))
     left = rows.select(F.col("__id").alias("id_a"), F.col("__v").alias("v_a"), F.col("__band").alias("band"))
     right = rows.select(
         F.col("__id").alias("id_b"), F.col("__v").alias("v_b"),

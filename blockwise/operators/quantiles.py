@@ -20,7 +20,8 @@ DECILES = (1, 2, 3, 4, 5, 6, 7, 8, 9)
 
 
 def _ranked_values(df: DataFrame, col: str, tie: str, by: Sequence[str], num_partitions: int | None):
-    present = df.where(F.col(col).isNotNull())
+    # Only these columns are shuffled and written while the rows get their positions.
+    present = df.where(F.col(col).isNotNull()).select(*dict.fromkeys([*by, col, tie]))
     ranked = rank_rows(present, [col, tie], by, pos_col="__pos", num_partitions=num_partitions)
     sizes = present.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
     return ranked, sizes

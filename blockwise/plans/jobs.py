@@ -58,9 +58,15 @@ def _groups(df: DataFrame):
     return hash_groups(F.concat_ws("\u0000", F.col("path"), F.col("line_no").cast("string")), group_count(df.count()))
 
 
+def read_back(df: DataFrame, output: str, cols: Sequence[str]) -> DataFrame:
+    """The table that ``df`` was written to, with the types of ``df``: folder names that look like
+    numbers stay text, and a table without a row can be read."""
+    return df.sparkSession.read.schema(df.schema).parquet(output).select(*cols)
+
+
 def _publish(df: DataFrame, output: str, cols: Sequence[str]) -> DataFrame:
     sinks.upsert_partitions(df, output, ["dataset"])
-    return df.sparkSession.read.parquet(output).select(*cols)
+    return read_back(df, output, cols)
 
 
 def ingest_value_files_job(spark: SparkSession, source: str, output: str, quarantine: str) -> DataFrame:
@@ -75,7 +81,7 @@ def ingest_value_files_job(spark: SparkSession, source: str, output: str, quaran
     # and a hot dataset is still spread over many tasks.
     valid.repartitionByRange(range_partitions(valid), "dataset", "path", "line_no") \
         .write.mode("overwrite").partitionBy("dataset").parquet(output)
-    return spark.read.parquet(output).select("dataset", "path", "line_no", "v", "landed_at")
+    return read_back(valid, output, ["dataset", "path", "line_no", "v", "landed_at"])
 
 
 def values_mean_job(spark: SparkSession, source: str, output: str, quarantine: str) -> DataFrame:
@@ -120,7 +126,7 @@ def values_sort_job(spark: SparkSession, source: str, output: str, quarantine: s
     keys = sort_keys(["dataset", "pos"])
     ranked.repartitionByRange(range_partitions(valid), *keys).sortWithinPartitions(*keys) \
         .write.mode("overwrite").partitionBy("dataset").parquet(output)
-    return spark.read.parquet(output).select(*SORT_OUTPUT_COLUMNS)
+    return read_back(ranked, output, SORT_OUTPUT_COLUMNS)
 
 
 def _parsed_triples(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
@@ -136,8 +142,7 @@ def ingest_triple_files_job(spark: SparkSession, source: str, output: str, quara
     rows.where(F.col("kind") == "cell").write.mode("overwrite").partitionBy("matrix").parquet(f"{output}/cells")
     rows.where(F.col("kind") == "vector").write.mode("overwrite").partitionBy("matrix").parquet(f"{output}/vector")
     cols = ["matrix", "path", "line_no", "kind", "i", "j", "val"]
-    written = spark.read.parquet(f"{output}/cells").select(*cols)
-    return written.unionByName(spark.read.parquet(f"{output}/vector").select(*cols))
+    return read_back(rows, f"{output}/cells", cols).unionByName(read_back(rows, f"{output}/vector", cols))
 
 
 def matvec_job(spark: SparkSession, source: str, output: str, quarantine: str) -> DataFrame:
@@ -147,9 +152,11 @@ def matvec_job(spark: SparkSession, source: str, output: str, quarantine: str) -
     bad.write.mode("overwrite").parquet(quarantine)
     cells, vector = triples.split_cells_vector(rows)
     linalg.matrix_shape(cells, vector).write.mode("overwrite").parquet(f"{output}/shape")
-    product = linalg.matvec(cells, vector)
-    sinks.write_ordered(product, ["matrix", "i"], f"{output}/product")
-    return spark.read.parquet(f"{output}/product")
+    # Written once unsorted, so that the sort is sized by the product and not by an estimate of it.
+    product, unsorted = linalg.matvec(cells, vector), work_path(spark, "unsorted-product")
+    product.write.parquet(unsorted)
+    sinks.write_ordered(spark.read.schema(product.schema).parquet(unsorted), ["matrix", "i"], f"{output}/product")
+    return spark.read.schema(product.schema).parquet(f"{output}/product")
 
 
 # ---------------------------------------------------------------- queries over a folder of tables

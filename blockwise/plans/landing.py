@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blockwise.plans.landing_sql import PARSED_TRIPLE_LINES, PARSED_VALUE_LINES
-from blockwise.session import table
+from blockwise.session import table, work_path
 from blockwise.sources import triples, values
 
 
@@ -21,9 +21,12 @@ def triple_lines(spark: SparkSession, folder: str) -> DataFrame:
 READ_VALUES_SQL = f"WITH {PARSED_VALUE_LINES} SELECT path, line_no, landed_at, v FROM vl WHERE reason IS NULL"
 
 
-def read_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed values of every valid landed line, copies included."""
-    valid, _ = values.read_values(value_lines(spark, folder))
+def read_values(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Typed values of every valid landed line, copies included.  The other lines are written to
+    ``quarantine`` with path, line_no, text and reason (by default a new folder below the session's
+    checkpoint folder)."""
+    valid, bad = values.read_values(value_lines(spark, folder))
+    bad.write.mode("overwrite").parquet(quarantine or work_path(spark, "quarantined-value-lines"))
     return valid
 
 
@@ -82,9 +85,12 @@ def redelivered_value_files(spark: SparkSession, folder: str) -> DataFrame:
 READ_MATRIX_VECTOR_SQL = f"WITH {PARSED_TRIPLE_LINES} SELECT matrix, kind, i, j, val FROM tl WHERE reason IS NULL"
 
 
-def read_matrix_vector(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed cells and vector entries of every valid landed matrix line."""
-    rows, _ = triples.read_matrix_vector(triple_lines(spark, folder))
+def read_matrix_vector(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Typed cells and vector entries of every valid landed matrix line.  The other lines are
+    written to ``quarantine`` with path, line_no, text and reason (by default a new folder below the
+    session's checkpoint folder)."""
+    rows, bad = triples.read_matrix_vector(triple_lines(spark, folder))
+    bad.write.mode("overwrite").parquet(quarantine or work_path(spark, "quarantined-triple-lines"))
     return rows.select("matrix", "kind", "i", "j", "val")
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockwise.operators import aggregates, buckets, distances, quantiles, ranking
-from blockwise.functions.search import LITERAL_ARRAY_LIMIT
 from blockwise.operators.ranking import group_count, hash_groups
 from blockwise.plans.sql import exact_mean as duck_mean
 from blockwise.session import table, work_path
@@ -337,16 +336,10 @@ FROM bk GROUP BY bucket
 
 
 def sampled_bucket_offsets(spark: SparkSession, folder: str) -> DataFrame:
-    """Bucket sizes and start positions of all readings under hash-sampled splitters.
-
-    The splitters (about sqrt(N) of them) are held in the plan for a binary search per row while
-    they fit; beyond that the offsets come from one joint sort of rows and splitters.
-    """
+    """Bucket sizes and start positions of all readings under hash-sampled splitters, about sqrt(N)
+    of them."""
     df = readings(spark, folder).where(F.col("v").isNotNull()).select("reading_id", "v")
-    sample = buckets.sample_splitters(df)
-    if sample.count() > LITERAL_ARRAY_LIMIT:
-        return buckets.bucket_offsets_by_sort(df, sample)
-    return buckets.bucket_offsets(buckets.assign_buckets(df, buckets.collect_sorted(sample, "v")))
+    return buckets.bucket_offsets_by_sort(df, buckets.sample_splitters(df))
 
 
 DEFAULT_SCHEME = "fine"

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 # Target bytes per partition when a range shuffle sizes itself from the input.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-MAX_RANGE_PARTITIONS = 1_000_000
+# Spark pads file numbers to five digits; with more files their names would not sort in order.
+MAX_RANGE_PARTITIONS = 99_999
 # Spark reports an unknown size as (close to) Long.MaxValue.
 UNKNOWN_SIZE = 1 << 62
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from blockwise.operators.ranking import sort_keys
-from blockwise.session import range_partitions
+from blockwise.session import MAX_RANGE_PARTITIONS, range_partitions
 
 
 def write_ordered(df: DataFrame, key: Sequence[str | Column], path: str, fmt: str = "parquet",
@@ -22,7 +22,7 @@ def write_ordered(df: DataFrame, key: Sequence[str | Column], path: str, fmt: st
     Names in ``key`` sort ascending with nulls last.
     """
     keys = sort_keys(key)
-    n = num_partitions or range_partitions(df)
+    n = min(num_partitions or range_partitions(df), MAX_RANGE_PARTITIONS)
     ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     ordered.write.mode(mode).format(fmt).save(path)
 

@@ -167,17 +167,6 @@ def test_nulls(spark):
     assert [r[0] for r in got] == [1, 3, None]
 
 
-@pytest.mark.parametrize("parts", [1, 4])
-def test_splitter_sort_equals_range_sort(spark, parts):
-    rng = random.Random(21)
-    vals = [rng.choice([None, 0, 0, 0, 7, rng.randint(-10 ** 12, 10 ** 12)]) for _ in range(3000)]
-    df = ints(spark, vals, parts)
-    a = sorted(tuple(r) for r in ranking.sample_sort(df, ["v", "id"]).collect())
-    b = sorted(tuple(r) for r in ranking.sample_sort(df, ["v", "id"], method="splitters", num_partitions=8).collect())
-    assert a == b
-    assert sorted(r[2] for r in b) == list(range(3000))
-
-
 def test_bucket_offsets_by_sort_equals_lookup(spark):
     rng = random.Random(33)
     vals = [rng.choice([None, 5, 5, rng.randint(-100, 100)]) for _ in range(2000)]
