@@ -97,15 +97,17 @@ class _Known:
     def rows(self, words: list[str]) -> np.ndarray:
         get = self.index.get
         found = [get(w, -1) for w in words]
-        if -1 in found:
-            new = list(dict.fromkeys(w for w, k in zip(words, found) if k < 0))
+        at = np.array(found, np.int64)
+        missing = np.flatnonzero(at < 0).tolist()
+        if missing:
+            new = list(dict.fromkeys([words[k] for k in missing]))
             while self.used + len(new) > len(self.scores):
                 self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
             self.scores[self.used:self.used + len(new)] = self.model.word_scores(new)
             self.index.update(zip(new, range(self.used, self.used + len(new))))
             self.used += len(new)
-            found = [self.index[w] for w in words]
-        return self.scores[found]
+            at[missing] = [self.index[words[k]] for k in missing]
+        return self.scores[at]
 
 
 _known: dict[str, _Known] = {}
