@@ -16,9 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockwise.functions.search import sorted_literal, with_count_le
 from blockwise.session import freeze, small_side
 
+# Row numbers that are generated together.
+ROWS_PER_CHUNK = 1 << 16
+# Cells of one matrix row that are paired with all others of the row in one step.
+CELLS_PER_BLOCK = 256
+
 
 def canonical_cells(cells: DataFrame) -> DataFrame:
     """One row per (matrix, i, j) with a non-null value: a = sum of its listings."""
@@ -71,35 +75,24 @@ def matrix_shape(cells: DataFrame, vector: DataFrame) -> DataFrame:
     )
 
 
-def dense_rows(spark, sizes: DataFrame) -> DataFrame:
+def dense_rows(sizes: DataFrame) -> DataFrame:
     """(matrix, i) for every i in 0..n_rows-1 of every matrix in ``sizes`` (matrix, n_rows).
 
-    The rows come from one distributed ``range`` over the total count; a binary search over
-    the matrices' start offsets maps each number to its matrix, so no matrix's rows are
-    generated in one task.
+    Each matrix is cut into chunks of row numbers, which are spread over the tasks before the
+    numbers are generated, so that no matrix is generated in one task.
     """
-    rows = sorted(
-        (r["matrix"], int(r["n_rows"])) for r in sizes.where(F.col("n_rows") > 0).collect()
-    )
-    starts, total = [], 0
-    for _, n in rows:
-        starts.append(total)
-        total += n
-    if not rows:
-        return spark.createDataFrame([], "matrix string, i bigint")
-    names = F.array(*[F.lit(m) for m, _ in rows])
-    ids = spark.range(total).withColumnRenamed("id", "__id")
-    located = with_count_le(ids, sorted_literal(starts), len(starts), F.col("__id"), "__k")
-    start_arr = sorted_literal(starts)
-    return located.select(
-        F.element_at(names, F.col("__k").cast("int")).alias("matrix"),
-        (F.col("__id") - F.element_at(start_arr, F.col("__k").cast("int"))).alias("i"),
-    )
+    parts = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = sizes.where(F.col("n_rows") > 0).select(
+        "matrix", "n_rows", F.explode(F.expr(f"sequence(0L, (n_rows - 1) div {ROWS_PER_CHUNK})")).alias("__chunk")
+    ).repartition(parts, "matrix", "__chunk")
+    first = F.col("__chunk") * ROWS_PER_CHUNK
+    last = F.least(F.col("n_rows"), first + ROWS_PER_CHUNK) - 1
+    return chunks.select("matrix", F.explode(F.sequence(first, last)).alias("i"))
 
 
-def densify(spark, product: DataFrame, sizes: DataFrame) -> DataFrame:
+def densify(product: DataFrame, sizes: DataFrame) -> DataFrame:
     """Give ``product`` (matrix, i, y) a row for every i in 0..n_rows-1, with 0 where absent."""
-    full = dense_rows(spark, sizes)
+    full = dense_rows(sizes)
     return full.join(product, ["matrix", "i"], "left").select(
         "matrix", "i", F.coalesce("y", F.lit(0).cast("long")).alias("y")
     )
@@ -107,9 +100,8 @@ def densify(spark, product: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def matvec_dense(cells: DataFrame, vector: DataFrame) -> DataFrame:
     """``matvec`` with one row per (matrix, i) for i in 0..n_rows-1 of every matrix with cells."""
-    spark = cells.sparkSession
     sizes = cells.groupBy("matrix").agg((F.max("i") + 1).alias("n_rows"))
-    return densify(spark, matvec(cells, vector), sizes)
+    return densify(matvec(cells, vector), sizes)
 
 
 def matvec_power(cells: DataFrame, vector: DataFrame, steps: int = 3) -> DataFrame:
@@ -119,7 +111,6 @@ def matvec_power(cells: DataFrame, vector: DataFrame, steps: int = 3) -> DataFra
     are checkpointed once and each intermediate vector is checkpointed, so a lost executor only
     recomputes the current step.  The result has a row for every i in 0..n-1.
     """
-    spark = cells.sparkSession
     shape = matrix_shape(cells, vector)
     square = shape.where(F.col("n_rows") == F.col("n_cols")).select("matrix", "n_rows")
     square = small_side(square)
@@ -131,7 +122,26 @@ def matvec_power(cells: DataFrame, vector: DataFrame, steps: int = 3) -> DataFra
         nxt = a.join(y, ["matrix", "j"]).groupBy("matrix", "i").agg(F.sum(F.col("a") * F.col("y")).alias("y"))
         y = freeze(nxt.select("matrix", F.col("i").alias("j"), "y"))
     product = y.select("matrix", F.col("j").alias("i"), "y")
-    return densify(spark, product, square)
+    return densify(product, square)
+
+
+def gram(cells: DataFrame) -> DataFrame:
+    """The transpose of every matrix times the matrix: (matrix, j1, j2, g) with j1 <= j2 for every
+    two columns that share a row, g = sum over i of a[i, j1] * a[i, j2].
+
+    A row's cells meet in a join on the row.  One side of a long row is dealt into blocks and the
+    other side is copied to each, so its pairs are formed in many tasks.
+    """
+    a = freeze(canonical_cells(cells))
+    long_rows = a.groupBy("matrix", "i").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > CELLS_PER_BLOCK)
+    blocks = small_side(long_rows.select("matrix", "i", F.expr(f"(__n - 1) div {CELLS_PER_BLOCK}").alias("__last")))
+    dealt = a.join(blocks, ["matrix", "i"], "left").withColumn("__last", F.coalesce("__last", F.lit(0).cast("long")))
+    left = dealt.select("matrix", "i", F.pmod(F.xxhash64("j"), F.col("__last") + 1).alias("__b"),
+                        F.col("j").alias("j1"), F.col("a").alias("__a1"))
+    right = dealt.select("matrix", "i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__last"))).alias("__b"),
+                         F.col("j").alias("j2"), F.col("a").alias("__a2"))
+    pairs = left.join(right, ["matrix", "i", "__b"]).where(F.col("j1") <= F.col("j2"))
+    return pairs.groupBy("matrix", "j1", "j2").agg(F.sum(F.col("__a1") * F.col("__a2")).alias("g"))
 
 
 def matrix_profile(cells: DataFrame, vector: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from blockwise.operators import aggregates, distances, linalg
 from blockwise.operators.ranking import group_count, hash_groups, rank_rows, sort_keys
-from blockwise.plans.landing_sql import CURRENT_VALUE_LINES, PARSED_TRIPLE_LINES
+from blockwise.plans.landing_sql import CURRENT_VALUE_LINES, PARSED_TRIPLE_LINES, PARSED_VALUE_LINES
 from blockwise.plans.sql import exact_mean as duck_mean
 from blockwise.session import freeze, range_partitions, work_path
 from blockwise.sources import sinks, triples, values
@@ -114,6 +114,13 @@ def values_max_distance_job(spark: SparkSession, source: str, output: str, quara
     return _publish(direct, output, ["dataset", "max_distance"])
 
 
+def restated_results_job(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Publish how the results of datasets with files that were delivered again have changed."""
+    found = values.restated_results(spark.read.parquet(source))
+    found.write.mode("overwrite").parquet(output)
+    return spark.read.schema(found.schema).parquet(output)
+
+
 SORT_OUTPUT_COLUMNS = ["dataset", "pos", "v", "path", "line_no"]
 
 
@@ -245,3 +252,27 @@ FROM c JOIN e ON c.matrix = e.matrix AND c.j = e.j GROUP BY c.matrix, c.i
 def matvec_job_query(spark: SparkSession, folder: str) -> DataFrame:
     """Each landed matrix times its landed vector."""
     return _run(matvec_job, spark, folder, "matvec_job", "triple_lines")
+
+
+def _restated_side(side: str, pick: str) -> str:
+    return f"""
+{side}_at AS (SELECT path, {pick}(landed_at) AS landed_at FROM value_lines GROUP BY path),
+{side} AS (
+  SELECT dataset, count(v) AS n, {duck_mean("sum(v)", "count(v)")} AS mean, count(DISTINCT v) AS d, max(v) - min(v) AS m
+  FROM (SELECT DISTINCT split_part(path, '/', 3) AS dataset, path, line_no, v FROM vl JOIN {side}_at USING (path, landed_at))
+  GROUP BY dataset
+)"""
+
+
+RESTATED_RESULTS_SQL = f"""
+WITH {PARSED_VALUE_LINES}, {_restated_side("b", "min")}, {_restated_side("a", "max")},
+again AS (SELECT DISTINCT split_part(path, '/', 3) AS dataset FROM value_lines GROUP BY path HAVING count(DISTINCT landed_at) > 1)
+SELECT dataset, b.n AS n_before, a.n AS n_after, b.mean AS mean_before, a.mean AS mean_after,
+       b.d AS n_distinct_before, a.d AS n_distinct_after, b.m AS max_distance_before, a.m AS max_distance_after
+FROM again JOIN b USING (dataset) JOIN a USING (dataset)
+"""
+
+
+def restated_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Each dataset's results before and after some of its files were delivered again."""
+    return restated_results_job(spark, f"{folder.rstrip('/')}/value_lines.parquet", work_path(spark, "restated-results"))

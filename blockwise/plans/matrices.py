@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blockwise.operators import linalg
-from blockwise.session import table
+from blockwise.operators.link_rank import link_rank
+from blockwise.session import table, work_path
 
 POWER_STEPS = 3
 
@@ -138,3 +139,29 @@ LEFT JOIN um USING (matrix)
 def matrix_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per matrix, counts of listings, repeats, zeros, NULLs, used rows and vector coverage."""
     return linalg.matrix_profile(cells(spark, folder), vector(spark, folder))
+
+
+GRAM_MATRIX_SQL = """
+WITH c AS (SELECT matrix, i, j, sum(a) AS a FROM cells WHERE a IS NOT NULL GROUP BY matrix, i, j)
+SELECT x.matrix, x.j AS j1, y.j AS j2, CAST(sum(x.a * y.a) AS BIGINT) AS g
+FROM c x JOIN c y ON x.matrix = y.matrix AND x.i = y.i AND x.j <= y.j GROUP BY 1, 2, 3
+"""
+
+
+def gram_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The products of every two columns of each matrix that share a row, for least squares and
+    column similarity."""
+    return linalg.gram(cells(spark, folder))
+
+
+def link_rank_job(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Rank the nodes of every link matrix in the cell table ``source`` and write the ranks to
+    ``output``; nothing is written if the ranks are not exact enough."""
+    ranks = link_rank(spark.read.parquet(source))
+    ranks.write.mode("overwrite").parquet(output)
+    return spark.read.schema(ranks.schema).parquet(output)
+
+
+def link_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """The importance of every node of each matrix, read as a table of links."""
+    return link_rank_job(spark, f"{folder.rstrip('/')}/cells.parquet", work_path(spark, "link-rank"))

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockwise.operators import aggregates, buckets, distances, quantiles, ranking
+from blockwise.operators import aggregates, buckets, distances, distributions, quantiles, ranking
 from blockwise.operators.ranking import group_count, hash_groups
 from blockwise.plans.sql import exact_mean as duck_mean
-from blockwise.session import table, work_path
+from blockwise.session import freeze, table, work_path
 from blockwise.sources import sinks
 
 READINGS_COLUMNS = ["reading_id", "dataset", "v", "observed_at", "loaded_at"]
@@ -451,3 +451,56 @@ def write_ordered(spark: SparkSession, folder: str) -> DataFrame:
 def write_ordered_to(df: DataFrame, path: str) -> None:
     """Write ``df`` in (dataset, v nulls last, reading_id) order across the files of ``path``."""
     sinks.write_ordered(df, WRITE_ORDER_KEY, path)
+
+
+# ---------------------------------------------------------------- distributions and outliers
+
+MONTHLY_DRIFT_BY_DATASET_SQL = """
+WITH r AS (SELECT DISTINCT ON (reading_id) dataset, v, CAST(date_trunc('month', observed_at) AS DATE) AS m FROM readings WHERE v IS NOT NULL),
+p AS (SELECT dataset, m, count(*) AS n, lag(m) OVER (PARTITION BY dataset ORDER BY m) AS m0, lag(count(*)) OVER (PARTITION BY dataset ORDER BY m) AS n0
+      FROM r GROUP BY dataset, m),
+u AS (SELECT dataset, m, v, 1 AS a, 0 AS b FROM r
+      UNION ALL SELECT r.dataset, p.m, v, 0, 1 FROM r JOIN p ON r.dataset = p.dataset AND r.m = p.m0),
+t AS (SELECT dataset, m, sum(a) OVER w AS a, sum(b) OVER w AS b FROM u WINDOW w AS (PARTITION BY dataset, m ORDER BY v))
+SELECT dataset, m AS month_start, n, CAST(max(abs(a * n0 - b * n)) AS DOUBLE) / (CAST(n AS DOUBLE) * n0) AS drift
+FROM t JOIN p USING (dataset, m) GROUP BY dataset, m, n, n0
+"""
+
+
+def monthly_drift_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each dataset's distribution of values has moved from month to month."""
+    seconds = F.unix_seconds("observed_at")
+    day = F.date_from_unix_date(((seconds - F.pmod(seconds, F.lit(86400))) / 86400).cast("int"))  # in UTC
+    unique = readings(spark, folder).dropDuplicates(["reading_id"])
+    return distributions.drift(unique.select("dataset", F.trunc(day, "month").alias("month_start"), "v"), ["dataset"], "month_start")
+
+
+OUTLIER_DEVIATIONS = 5
+
+CLEAN_READINGS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (reading_id) reading_id, dataset, v FROM readings WHERE v IS NOT NULL),
+p AS (SELECT dataset, v, row_number() OVER (PARTITION BY dataset ORDER BY v) - 1 AS k, count(*) OVER (PARTITION BY dataset) AS n FROM r),
+d AS (SELECT r.*, p.v AS median, abs(CAST(r.v AS HUGEINT) - p.v) AS dev FROM r JOIN p ON r.dataset = p.dataset AND k = (n - 1) // 2),
+q AS (SELECT dataset, dev, row_number() OVER (PARTITION BY dataset ORDER BY dev) - 1 AS k, count(*) OVER (PARTITION BY dataset) AS n FROM d)
+SELECT reading_id, d.dataset, v, median, CAST(q.dev AS DECIMAL(38,0)) AS mad
+FROM d JOIN q ON d.dataset = q.dataset AND k = (n - 1) // 2 WHERE d.dev > {OUTLIER_DEVIATIONS} * q.dev
+"""
+
+
+def clean_readings_job(spark: SparkSession, source: str, clean: str, outliers: str) -> DataFrame:
+    """Write each reading of ``source`` once: to ``outliers`` (reading_id, dataset, v, median, mad)
+    if it is further from its dataset's median than five times the median distance, else to
+    ``clean`` with its columns unchanged.  Returns the outliers."""
+    unique = freeze(spark.read.parquet(source).dropDuplicates(["reading_id"]))
+    judged = freeze(distributions.with_deviation(unique, ["dataset"]))
+    far = F.coalesce(F.col("deviation") > OUTLIER_DEVIATIONS * F.col("mad"), F.lit(False))
+    judged.where(~far).select(*unique.columns).write.mode("overwrite").parquet(clean)
+    found = judged.where(far).select("reading_id", "dataset", "v", "median", "mad")
+    found.write.mode("overwrite").parquet(outliers)
+    return spark.read.schema(found.schema).parquet(outliers)
+
+
+def clean_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish readings without copies and outliers; returns the outliers."""
+    base = work_path(spark, "clean-readings")
+    return clean_readings_job(spark, f"{folder.rstrip('/')}/readings.parquet", f"{base}/clean", f"{base}/outliers")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockwise.functions.integers import evaluate_once, parse_integer
+from blockwise.functions.numeric import exact_mean
 
 
 def dataset_of(path: Column) -> Column:
@@ -114,3 +115,30 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
         "path", "n_copies", "first_landed_at", "last_landed_at",
         F.when(F.col("n_copies") > 1, F.coalesce("n_changed", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("n_changed"),
     )
+
+
+def restated_results(lines: DataFrame) -> DataFrame:
+    """One row per dataset with a path that landed more than once: n, mean, n_distinct and
+    max_distance of its valid values, by every path's first copy (``_before``) and by its latest
+    (``_after``).
+
+    Both sides are counted in one pass, first per value, so a frequent value is one row from then
+    on.  mean and max_distance are NULL where no value is valid.
+    """
+    copies = lines.groupBy("path").agg(F.min("landed_at").alias("__first"), F.max("landed_at").alias("__last")) \
+        .withColumn("dataset", dataset_of(F.col("path")))
+    restated = copies.where(F.col("__first") < F.col("__last")).select("dataset").distinct()
+    chosen = lines.join(copies.join(restated, "dataset", "left_semi"), "path") \
+        .where(F.col("landed_at").isin(F.col("__first"), F.col("__last")))
+    sides = {"before": "__first", "after": "__last"}
+    per_value = parse_lines(distinct_lines(chosen)).groupBy("dataset", "v").agg(
+        *[F.count_if((F.col("landed_at") == F.col(at)) & F.col("v").isNotNull()).alias(side) for side, at in sides.items()])
+    v, found = F.col("v"), []
+    for side in sides:
+        times, here = F.col(side).cast("decimal(19,0)"), F.when(F.col(side) > 0, v)
+        found += [F.sum(side).alias(f"n_{side}"), F.count(here).alias(f"n_distinct_{side}"),
+                  F.sum(here.cast("decimal(19,0)") * times).cast("decimal(38,0)").alias(f"s_{side}"),
+                  (F.max(here) - F.min(here)).alias(f"max_distance_{side}")]
+    names = [f"{name}_{side}" for name in ("n", "mean", "n_distinct", "max_distance") for side in sides]
+    means = {f"mean_{side}": exact_mean(f"s_{side}", f"n_{side}").alias(f"mean_{side}") for side in sides}
+    return per_value.groupBy("dataset").agg(*found).select("dataset", *[means.get(name, F.col(name)) for name in names])

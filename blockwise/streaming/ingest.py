@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blockwise.session import freeze
+from blockwise.session import freeze, small_side
 from blockwise.sources import values
 from blockwise.sources.sinks import path_exists, upsert_partitions
 
@@ -40,7 +40,7 @@ def merge_batch(batch: DataFrame, batch_id: int, table: str, landings: str, quar
     parsed = freeze(parsed)
     parsed.where(F.col("reason").isNotNull()).select("path", "line_no", "landed_at", "line", "reason") \
         .write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}"))
-    touched = F.broadcast(parsed.select(*PARTITIONS).distinct())
+    touched = small_side(parsed.select(*PARTITIONS).distinct())
     batch_latest = parsed.groupBy(*PARTITIONS, "path").agg(F.max("landed_at").alias("landed_at"))
     new_rows = parsed.where(F.col("reason").isNull()).select(*TABLE_COLUMNS, "path_bucket")
     if path_exists(spark, landings):

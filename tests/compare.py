@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["readings", "value_lines", "triple_lines", "cells", "vector_entries", "probe_values", "cut_points"]
+TABLES = ["readings", "value_lines", "value_deliveries", "triple_lines", "cells", "vector_entries", "probe_values", "cut_points"]
 
 
 def duck(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -13,13 +13,13 @@ CASES = [
         "quantiles_by_dataset", "top_values_by_dataset", "equi_depth_buckets", "min_gap_by_dataset",
         "max_pairwise_distance", "max_pairwise_distance_blocked", "group_diameters", "sample_splitters",
         "sampled_bucket_offsets", "assign_buckets", "bucket_offsets", "cut_histogram_by_dataset",
-        "dedup_readings", "write_ordered", "late_readings_by_dataset",
+        "dedup_readings", "write_ordered", "late_readings_by_dataset", "monthly_drift_by_dataset", "clean_readings",
     ]
 ] + [
     (probes, n) for n in ["pair_distances", "close_pairs", "probe_eccentricity", "cross_group_distances", "nearest_probe"]
 ] + [
     (matrices, n) for n in ["matvec", "matvec_blocked", "matvec_dense", "canonical_cells", "matrix_shape",
-                            "matvec_power", "matrix_profile"]
+                            "matvec_power", "matrix_profile", "gram_matrix"]
 ] + [
     (landing, n) for n in ["read_values", "quarantine_value_lines", "value_file_report", "redelivered_value_files",
                            "read_matrix_vector", "quarantine_triple_lines"]
@@ -30,6 +30,7 @@ JOB_CASES = [
     ("values_mean_job", jobs.values_mean_job_query),
     ("values_distinct_job", jobs.values_distinct_job_query),
     ("values_max_distance_job", jobs.values_max_distance_job_query),
+    ("restated_results", jobs.restated_results),
     ("values_sort_job", jobs.values_sort_job_query),
     ("ingest_triple_files", jobs.ingest_triple_files),
     ("matvec_job", jobs.matvec_job_query),
