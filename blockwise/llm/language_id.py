@@ -183,7 +183,7 @@ def identify_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     share, and ``lang_shares``, the share of every learned language.
 
     The field learns from at most ``TRAIN_ROWS`` rows of ``docs`` with a text and a language that
-    satisfy ``train_where``.  A text without a letter, null and empty ones too, gets ``und`` with
+    satisfy ``train_where``; of rows that share an id, one counts.  A text without a letter, null and empty ones too, gets ``und`` with
     score 0, as does every text if nothing can be learned.  Repeated rows are labelled alike;
     columns of these names are replaced.
     """
@@ -191,8 +191,10 @@ def identify_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     known = known if train_where is None else known.where(train_where)
     ids = bounded_sample(known.select(F.col(id_col).alias("key")), "key", TRAIN_ROWS).distinct()
     # At most TRAIN_ROWS ids, so the broadcast has a fixed bound.
-    rows = known.join(F.broadcast(ids), known[id_col] == F.col("key")).select("key", F.col(text_col).alias("t"), F.col(lang_col).alias("l"))
-    model = fit_field([(r.t, r.l) for r in rows.orderBy("key", "t", "l").collect()])
+    rows = known.join(F.broadcast(ids), known[id_col] == F.col("key")).select("key", F.struct(F.col(text_col).alias("t"), F.col(lang_col).alias("l")).alias("own"))
+    # One text for each id: an id repeated in very many rows must not break the bound.
+    rows = rows.groupBy("key").agg(F.min("own").alias("own")).select("key", "own.*")
+    model = fit_field([(r.t, r.l) for r in rows.orderBy("key").collect()])
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judge(texts):

@@ -105,7 +105,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """``docs`` with ``score``, the probability that a text's label is 1.
 
     The model learns from at most ``TRAIN_ROWS`` rows of ``labels`` (id, label) that satisfy
-    ``train_where`` and have a text in ``docs``.  Null labels and texts are left out of the fit;
+    ``train_where`` and have a text in ``docs``; of rows that share an id, one text counts.  Null labels and texts are left out of the fit;
     without any label every text scores 0.5.  Null and empty texts are scored as one empty passage.
     Repeated rows score alike; a column named ``score`` is replaced.
     """
@@ -114,7 +114,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     chosen = bounded_sample(known.select(F.col(id_col).alias("key"), F.col(label_col).alias("label")), "key", TRAIN_ROWS)
     # At most TRAIN_ROWS ids and labels, so the broadcast has a fixed bound.
     rows = docs.where(F.col(text_col).isNotNull()).join(F.broadcast(chosen), docs[id_col] == F.col("key"))
-    encoded = add_columns(rows.select("key", "label", F.col(text_col).alias("text")),
+    # One text for each id and label: an id repeated in very many rows must not break the bound.
+    rows = rows.groupBy("key", "label").agg(F.min(F.col(text_col)).alias("text"))
+    encoded = add_columns(rows,
                           lambda texts: [pa.array([encode_passages(t).tobytes() for t in texts], pa.binary())], ["text"], [("passages", "binary")])
     got = encoded.select("key", "label", "passages").orderBy("key", "passages").toPandas()
     model = AttentionModel()

@@ -139,7 +139,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, labelled_docs: DataFrame
     over ``threshold``).
 
     The chain learns from at most ``TRAIN_ROWS`` rows of ``labels``, joined to the texts of
-    ``labelled_docs`` (by default ``docs``).  Null labels are left out.  Null and empty texts have
+    ``labelled_docs`` (by default ``docs``); of rows that share an id, one text counts.  Null labels are left out.  Null and empty texts have
     no features and are not toxic unless most labelled texts are.  Repeated rows score alike.
     Columns of these names are replaced.
     """
@@ -147,6 +147,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, labelled_docs: DataFrame
     chosen = bounded_sample(labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(id_col, label_col), id_col, TRAIN_ROWS)
     # At most TRAIN_ROWS ids and labels, so the broadcast has a fixed bound.
     sample = source.join(F.broadcast(chosen.select(F.col(id_col).alias("key"), F.col(label_col).alias("label"))), F.col("id") == F.col("key"))
+    # One text for each id and label: an id repeated in very many rows must not break the bound.
+    sample = sample.groupBy("id", "label").agg(F.min("text").alias("text"))
     chain = fit_chain(sample, "text", "label", "id")
     names = ",".join(f"{c}:double" for c in chain.names)
 

@@ -111,3 +111,16 @@ def test_languages_on_unseen_and_mixed_texts(spark):
     assert [(got[k].lang_pred, got[k].score) for k in (101, 102, 103)] == [("und", 0.0)] * 3
     assert got[None].lang_pred == "yy"
     assert language_id.identify_language(df.limit(0)).count() == 0
+
+
+def test_an_id_with_many_texts_is_learned_from_once(spark, monkeypatch):
+    texts = [(1, f"one {k}", "en") for k in range(40)] + [(2, "zwei drei", "de")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    seen = []
+    monkeypatch.setattr(language_id, "fit_field", lambda rows, fit=language_id.fit_field: seen.append(rows) or fit(rows))
+    assert language_id.identify_language(docs).count() == 41
+    assert seen == [[("one 0", "en"), ("zwei drei", "de")]]
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int")
+    monkeypatch.setattr(toxicity, "fit_chain", lambda rows, *a, fit=toxicity.fit_chain: seen.append(rows.count()) or fit(rows, *a))
+    assert toxicity.score_toxicity(docs, labels).count() == 41
+    assert seen[1] == 2
