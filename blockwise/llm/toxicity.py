@@ -8,9 +8,12 @@ it gave.  While training, those probabilities come from models that did not see
 
 from __future__ import annotations
 
+import math
+import operator
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping, Sequence, Set
 from dataclasses import dataclass
+from itertools import chain as joined
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,6 +26,8 @@ TRAIN_ROWS = 12_000
 # Features per category, the ones most associated with it, and the least number of texts with one.
 FEATURES, LEAST_TEXTS = 300, 4
 FOLDS = 4
+# Words that a worker remembers, and how long they may be; others are looked up anew.
+WORDS_KEPT, LONGEST_KEPT = 1 << 18, 64
 # Words that tell what kind of abuse a text labelled toxic holds.  The last link predicts the
 # label itself and so also learns abuse outside these lists.
 CATEGORIES = {
@@ -35,9 +40,31 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 
 def text_features(text: str | None) -> set[str]:
     """The distinct words in lower case, with their first four and six and last five letters."""
-    words = set(_LETTERS.findall((text or "").lower()))
-    long = [w for w in words if len(w) > 4]
-    return words | {w[:4] + "-" for w in long} | {w[:6] + "-" for w in long} | {"-" + w[-5:] for w in long}
+    return {f for w in _words(text) for f in _word_features(w)}
+
+
+def _words(text: str | None) -> set[str]:
+    return set(_LETTERS.findall((text or "").lower()))
+
+
+def _word_features(word: str) -> tuple[str, ...]:
+    return (word, word[:4] + "-", word[:6] + "-", "-" + word[-5:]) if len(word) > 4 else (word,)
+
+
+class _KnownFeatures(dict):
+    """The features of a word that a model knows, looked up once for each word."""
+
+    def __init__(self, known: Set[str]):
+        super().__init__()
+        self.known = known
+
+    def __missing__(self, word: str) -> list[str]:
+        found = [f for f in _word_features(word) if f in self.known]
+        if len(self) >= WORDS_KEPT:
+            self.clear()
+        if len(word) <= LONGEST_KEPT:
+            self[word] = found
+        return found
 
 
 @dataclass
@@ -45,34 +72,44 @@ class Chain:
     """Per category: weights by feature, weights of the earlier categories, and the constant."""
     names: list[str]
     weights: list[dict[str, float]]
-    before: list[np.ndarray]
+    before: list[list[float]]
     constant: list[float]
 
-    def __post_init__(self):
-        self.known = frozenset().union(*self.weights)
+    def known_features(self) -> _KnownFeatures:
+        return _KnownFeatures(frozenset().union(*self.weights))
 
-    def probabilities(self, text: str | None) -> list[float]:
-        own = self._present(text)
+    def probabilities(self, text: str | None, known: _KnownFeatures) -> list[float]:
+        # Sorted, so that sums do not depend on the order of a set.
+        own = sorted(set(joined.from_iterable(map(known.__getitem__, _words(text)))))
         out: list[float] = []
         for weights, before, constant in zip(self.weights, self.before, self.constant):
-            z = constant + sum(weights.get(f, 0.0) for f in own) + float(before @ out if out else 0.0)
-            out.append(float(1 / (1 + np.exp(-np.clip(z, -30, 30)))))
+            z = constant + sum(weights.get(f, 0.0) for f in own) + sum(map(operator.mul, before, out))
+            out.append(1 / (1 + math.exp(-min(max(z, -30.0), 30.0))))
         return out
 
-    def _present(self, text: str | None) -> list[str]:
-        # Sorted, so that sums do not depend on the order of a set.
-        return sorted(text_features(text) & self.known)
 
+def _fit_linear(x: np.ndarray, y: np.ndarray, ridge: float = 1e-4, steps: int = 12) -> np.ndarray:
+    """Logistic regression with a constant as the last weight, by Newton's method; a step that does
+    not lower the loss is halved."""
+    x, w = np.hstack([x, np.ones((len(x), 1), np.float32)]), np.zeros(x.shape[1] + 1)
+
+    def loss(w):
+        z = x @ w.astype(np.float32)
+        return float(np.mean(np.logaddexp(0, z) - y * z) + ridge / 2 * w @ w), z
 
-def _fit_linear(x: np.ndarray, y: np.ndarray, ridge: float = 1e-4, steps: int = 300) -> np.ndarray:
-    """Logistic regression with a constant as the last weight, by Adam on all rows."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    w, m, v = (np.zeros(x.shape[1], np.float32) for _ in range(3))
-    for k in range(1, steps + 1):
-        grad = x.T @ (1 / (1 + np.exp(-np.clip(x @ w, -30, 30))) - y) / len(y) + ridge * w
-        m, v = 0.9 * m + 0.1 * grad, 0.99 * v + 0.01 * grad * grad
-        w = w - 0.1 * (m / (1 - 0.9 ** k)) / (np.sqrt(v / (1 - 0.99 ** k)) + 1e-8)
-    return w
+    now, z = loss(w)
+    for _ in range(steps):
+        p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+        grad = x.T @ (p - y) / len(y) + ridge * w
+        step = np.linalg.solve((x.T * (p * (1 - p))) @ x / len(y) + ridge * np.eye(len(w)), grad)
+        after, z_after = loss(w - step)
+        while after > now and np.abs(step).max() > 1e-6:
+            step = step / 2
+            after, z_after = loss(w - step)
+        if after >= now:
+            break
+        w, now, z = w - step, after, z_after
+    return w.astype(np.float32)
 
 
 def _apply_linear(x: np.ndarray, w: np.ndarray) -> np.ndarray:
@@ -100,7 +137,7 @@ def fit_chain(labelled: DataFrame, text_col: str, label_col: str, id_col: str =
     if not n or totals["toxic"] in (0, n):
         rate = totals["toxic"] / n if n else 0.0
         constant = float(np.log(max(rate, 1e-9) / max(1 - rate, 1e-9)))
-        return Chain(names, [{} for _ in names], [np.zeros(k) for k in range(len(names))], [constant] * len(names))
+        return Chain(names, [{} for _ in names], [[0.0] * k for k in range(len(names))], [constant] * len(names))
     counts = rows.select(F.explode("features").alias("f"), *names).groupBy("f").agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in names])
     counts = written(counts.where(F.col("n") >= LEAST_TEXTS), "toxicity-counts")
     chosen: list[set[str]] = []
@@ -111,7 +148,7 @@ def fit_chain(labelled: DataFrame, text_col: str, label_col: str, id_col: str =
     every = sorted(set().union(*chosen))
     index = {f: k for k, f in enumerate(every)}
     place = add_columns(rows, lambda lists: [[[index[f] for f in own if f in index] for own in lists]], ["features"], [("features", "array<int>")])
-    got = place.orderBy("id").toPandas()
+    got = place.toPandas().sort_values(["id", "toxic"], ignore_index=True)
     x = np.zeros((len(got), len(every)), np.float32)
     for k, own in enumerate(got["features"]):
         x[k, own] = 1
@@ -124,7 +161,7 @@ def fit_chain(labelled: DataFrame, text_col: str, label_col: str, id_col: str =
         full = np.hstack([x[:, at], earlier])
         w = _fit_linear(full, y)
         weights.append({every[f]: float(v) for f, v in zip(at, w)})
-        before.append(w[len(at):-1].astype(float))
+        before.append(w[len(at):-1].tolist())
         constant.append(float(w[-1]))
         unseen = np.zeros(len(y), np.float32)
         for k in range(FOLDS):
@@ -152,8 +189,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, labelled_docs: DataFrame
     chain = fit_chain(sample, "text", "label", "id")
     names = ",".join(f"{c}:double" for c in chain.names)
 
+    known = chain.known_features()
+
     def judge(texts):
-        found = [chain.probabilities(t) for t in texts]
+        found = [chain.probabilities(t, known) for t in texts]
         return [[dict(zip(chain.names, p)) for p in found], [p[-1] > threshold for p in found]]
 
     return add_columns(docs, judge, [text_col], [("toxicity", f"struct<{names}>"), ("is_toxic", "boolean")])
