@@ -105,8 +105,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """``docs`` with ``score``, the probability that a text's label is 1.
 
     The model learns from at most ``TRAIN_ROWS`` rows of ``labels`` (id, label) that satisfy
-    ``train_where`` and have a text in ``docs``; of rows that share an id, one text counts.  Null labels and texts are left out of the fit;
-    without any label every text scores 0.5.  Null and empty texts are scored as one empty passage.
+    ``train_where`` and have a text in ``docs``; of rows that share an id, one text counts.
+    Null labels and texts are left out of the fit; without any label every text scores 0.5.  Null and empty texts are scored as one empty passage.
     Repeated rows score alike; a column named ``score`` is replaced.
     """
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
