@@ -26,14 +26,26 @@ NOTICES = {
 }
 
 
+# A line that states a copyright: a sign, a year or a holder's name follows the word.  Licences also
+# have lines that start with "copyright notice" or the like, or with (c) as an item's letter.
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n]*(?:©[^\n]*|(?i:all rights reserved)[^\p{L}\p{N}\n]*"
+    r"|(?:(?i:copyright)[^\p{L}\p{N}\n]*(?:©|\((?i:c)\)|YEAR|HOLDER)|\((?i:c)\)[^\p{L}\p{N}\n]*(?:(?i:copyright)|YEAR))[^\n]*)$"
+).replace("YEAR", r"(?:\d{4}|(?i:yyyy|year)\b)").replace(
+    "HOLDER", r"(?:(?i:by|the) )*(?!(?i:notice|holder|owner|law|licen[cs]e|act|treaty|statement|interest|protection|and|or|in|is|to|of|for)(?i:s?)\b)\p{Lu}")
+# A title that may stand before the text of a short licence, in canonical form.
+TITLE = r"^ (?:the )?(?:NAME )+(?:license|bsd) (?:(?:NAME|license) )*".replace(
+    "NAME", r"(?:mit|expat|x11|isc|bsd|new|or|revised|modified|simplified|\d|clause)")
+
+
 def canonical(text: Column) -> Column:
-    """Lower case; without lines that state a copyright; words of letters and digits with one space
-    between; one spelling for equal words."""
-    out = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright|©|\(c\))[^\n]*$", " ")
+    """Lower case; without lines that state a copyright and without a short licence's title; words
+    of letters and digits with one space between; one spelling for equal words."""
+    out = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " "))
     out = F.concat(F.lit(" "), F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for variant, usual in SPELLINGS.items():
         out = F.replace(out, F.lit(variant), F.lit(usual))
-    return F.trim(out)
+    return F.trim(F.regexp_replace(out, TITLE, " "))
 
 
 def digest(text: Column) -> Column:
