@@ -5,6 +5,7 @@ Texts and known licences are brought to one canonical form, hashed whole, and jo
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,25 +38,42 @@ COPYRIGHT_LINE = (
 TITLE = r"^ (?:the )?(?:NAME )+(?:license|bsd) (?:(?:NAME|license) )*".replace(
     "NAME", r"(?:mit|expat|x11|isc|bsd|new|or|revised|modified|simplified|\d|clause)")
 
+# Names that each publisher fills in, and the postal addresses of the Free Software Foundation.
+FILLED_IN = r" (neither the names? of|in no event shall|is provided by|as is and) .{1,200}? (may be used|be liable|as is|disclaim)s?(?= )"
+ADDRESS = r" (?:51 franklin|59 temple|675 mass) .{1,60}? usa(?= )"
+# Parts of the stored texts that are often left out: instructions after the terms, item numbers, a
+# link to more information, and what Creative Commons puts around its licences.
+LEFT_OUT = [
+    r"(?<=END OF TERMS AND CONDITIONS)[\s\S]+", r"END OF TERMS AND CONDITIONS[\s\S]+",
+    r"(?m)^[ \t]*\d\.[ \t]", r"For more information, please refer to.*\s*\Z",
+    r"\A[\s\S]*={9,}\s+(?=Creative Commons \S+ 4\.0 International Public)|={9,}\s+Creative Commons is not a party[\s\S]*",
+]
+
 
 def canonical(text: Column) -> Column:
-    """Lower case; without lines that state a copyright and without a short licence's title; words
-    of letters and digits with one space between; one spelling for equal words."""
+    """Lower case; without lines that state a copyright, a short licence's title and names that are
+    filled in; words of letters and digits with one space between; one spelling for equal words."""
     out = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " "))
     out = F.concat(F.lit(" "), F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
+    out = F.regexp_replace(F.regexp_replace(out, FILLED_IN, " $1 $2"), ADDRESS, "")
     for variant, usual in SPELLINGS.items():
         out = F.replace(out, F.lit(variant), F.lit(usual))
     return F.trim(F.regexp_replace(out, TITLE, " "))
 
 
 def digest(text: Column) -> Column:
-    return F.sha2(canonical(text), 256)
+    """Never null, or a join on it would compute it a second time to filter out nulls."""
+    return F.coalesce(F.sha2(canonical(text), 256), F.lit(""))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """(licence, text): the notices above and the licence texts that come with this package."""
-    files = [f for f in resources.files(__package__).joinpath("licences").iterdir() if f.name.endswith(".txt")]
-    rows = [(name, text) for name, texts in NOTICES.items() for text in texts] + [(f.name[:-4], f.read_text()) for f in files]
+    """(licence, text): the notices above and the licence texts that come with this package, whole
+    and without the parts that are often left out."""
+    rows = {(name, text) for name, texts in NOTICES.items() for text in texts}
+    for file in resources.files(__package__).joinpath("licences").iterdir():
+        if file.name.endswith(".txt"):
+            text = file.read_text(encoding="utf-8")
+            rows |= {(file.name[:-4], text)} | {(file.name[:-4], re.sub(part, "", text)) for part in LEFT_OUT}
     return spark.createDataFrame(sorted(rows), "licence string, text string")
 
 

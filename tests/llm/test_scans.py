@@ -159,6 +159,49 @@ def test_licences_are_found_as_they_are_published(spark):
     assert sorted(map(tuple, found)) == [(k, 0, "ISC" if k == 1 else "MIT") for k in range(len(texts) - 1)]
 
 
+BSD = """Copyright (c) 2019, Someone
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without modification,
+are permitted provided that the following conditions are met:
+
+* Redistributions of source code must retain the above copyright notice, this
+  list of conditions and the following disclaimer.
+
+* Redistributions in binary form must reproduce the above copyright notice,
+  this list of conditions and the following disclaimer in the documentation
+  and/or other materials provided with the distribution.
+
+* Neither the name of Some Company nor the names of its contributors may be used
+  to endorse or promote products derived from this software without specific
+  prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY SOME COMPANY AND CONTRIBUTORS "AS IS" AND ANY
+EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL SOME COMPANY BE LIABLE FOR ANY DIRECT, INDIRECT,
+INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT
+LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR
+PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE
+OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF
+ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+
+
+def test_full_texts_of_common_licences_are_found(spark):
+    """The company is made up for this test."""
+    known = {}
+    for r in licences.known_licences(spark).collect():
+        known[r.licence] = max(known.get(r.licence, ""), r.text, key=len)
+    names = ["Apache-2.0", "BSD-2-Clause", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "Unlicense"]
+    short = known["Apache-2.0"].split("APPENDIX")[0]
+    moved = known["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")
+    texts = [("BSD-3-Clause", BSD), ("Apache-2.0", short), ("GPL-2.0", moved), *((n, known[n]) for n in names)]
+    found = licences.find_licences(spark.createDataFrame([(k, t) for k, (_, t) in enumerate(texts)], "doc_id long, text string"))
+    assert sorted(map(tuple, found.where("part = 0").collect())) == [(k, 0, n) for k, (n, _) in enumerate(texts)]
+
+
 RULES = [url_filter.Rule("net", "/", "block"), url_filter.Rule("example.net", "/en/", "allow"), url_filter.Rule("org", "/fr/", "allow")]
 
 
