@@ -34,7 +34,7 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 def word_features(word: str, lexicon: frozenset[str]) -> list[int]:
     """Hashed affixes and letter triples of a word, and the word if it is in the lexicon."""
     w = f"<{word}>"
-    names = [w[:3], w[:4], w[-3:], w[-4:], *(w[k:k + 3] for k in range(1, min(len(w) - 3, 24)))]
+    names = [w[:3], w[:4], w[-3:], w[-4:], *(w[k:k + 3] for k in range(1, len(w) - 3))]
     if word in lexicon:
         names.append("=" + word)
     return [zlib.crc32(f"{k if k < 4 else 4}{n}".encode("utf-8", "surrogatepass")) % SLOTS for k, n in enumerate(names)]

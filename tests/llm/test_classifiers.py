@@ -98,6 +98,12 @@ def test_forward_backward_equals_all_paths():
     assert np.allclose(found, expected) and np.allclose(moves, counts)
 
 
+def test_long_words_are_read_to_their_end():
+    none = frozenset()
+    plain, other = (language_id.word_features("a" * 40 + middle + "a" * 40, none) for middle in ("aaa", "xyz"))
+    assert len(plain) == len(other) == 4 + 81 and set(other) > set(plain)
+
+
 def test_languages_on_unseen_and_mixed_texts(spark):
     rng = random.Random(9)
     words = {"xx": ["kam", "kamo", "bako", "kab"], "yy": ["silun", "silu", "netul", "niss"]}
