@@ -107,7 +107,12 @@ def _links(prints: np.ndarray, prefix: int, bits: int, radius: int) -> tuple[np.
         return prints[:0], prints[:0]
     at = np.minimum(np.searchsorted(shared, z), len(shared) - 1)
     hit = np.flatnonzero(shared[at] == z)
-    order = hit[np.argsort(at[hit], kind="stable")]
+    rank = at[hit]
+    if radius % 2:
+        # Two fingerprints that are both half a radius, rounded up, from the variant may be too far
+        # apart; one that is nearer links to all others, so it comes first.
+        rank = 2 * rank + (np.bitwise_count(prints[owner[hit]] ^ z[hit]) > radius // 2)
+    order = hit[np.argsort(rank, kind="stable")]
     group, owner = at[order], owner[order]
     first = owner[np.searchsorted(group, np.arange(len(shared)))][group]
     pair = np.unique(first * len(prints) + owner)

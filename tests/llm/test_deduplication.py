@@ -75,6 +75,19 @@ def test_dense_ball_is_split_and_keeps_every_link(monkeypatch):
     assert top == reference_groups({p: p for p in prints}, 4)
 
 
+@pytest.mark.parametrize("radius", [1, 2, 3])
+def test_every_radius_keeps_every_link(radius):
+    rng = np.random.default_rng(radius)
+    cases = [[3, 4, 6, 7]] + [sorted({int(x) for x in rng.integers(0, 1 << 10, 40)}) for _ in range(20)]
+    for prints in cases:
+        top = {p: p for p in prints}
+        a, b = simhash._links(np.array(prints, np.uint64), 0, 50, radius)
+        for _ in prints:
+            for u, v in zip(a.tolist(), b.tolist()):
+                top[u] = top[v] = min(top[u], top[v])
+        assert top == reference_groups({p: p for p in prints}, radius)
+
+
 def test_odd_rows_of_near_duplicates(spark):
     rows = [(3, "a b c d e", None, None), (3, "a b c d e", None, None), (None, "a b c d e", None, None), (9, None, None, None)]
     df = spark.createDataFrame(rows, SCHEMA)
