@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockwise.llm import (decontamination, language_id, licences, line_dedup, quality_classifier, quality_rules, segmentation, simhash,
+from blockwise.llm import (collocations, decontamination, language_id, licences, line_dedup, quality_classifier, quality_rules, segmentation, simhash,
                            toxicity, url_filter)
 from blockwise.llm.rows import crc_remainder
 from blockwise.session import table
@@ -93,3 +93,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = crc_remainder(F.col("doc_id"), 5) == 0
     found = language_id.identify_language(docs, train_where=~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "lang_shares")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's firmest phrases of two to four words."""
+    return collocations.collocations(table(spark, folder, "documents").select("text", "lang"))
