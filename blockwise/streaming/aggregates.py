@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blockwise.functions.numeric import exact_mean, exact_sum
 from blockwise.sources.sinks import path_exists, upsert_partitions
+from blockwise.streaming.changes import read_changes, write_changes
 
 
 def _start(stream: DataFrame, mode: str, checkpoint: str, batch_fn, available_now: bool) -> StreamingQuery:
@@ -57,23 +58,30 @@ def range_by_dataset(stream: DataFrame, output: str, checkpoint: str, available_
     return _start(state, "update", checkpoint, upsert_by_dataset(output, finish), available_now)
 
 
-def dedup_readings(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Pass each reading on once, in whatever order its copies arrive, to the Parquet table
-    ``output``.
+def store_unseen(batch: DataFrame, batch_id: int, output: str) -> DataFrame:
+    """Add those readings of the batch to the table ``output`` that it does not hold yet, and return them
+    as written.
 
     Copies of a reading are identical, loaded_at included, so a batch only compares its rows with
     stored ones of the same days of loaded_at.  Each batch writes a folder of its own; a batch that
     runs again after a stop replaces that folder.
     """
+    spark = batch.sparkSession
+    fresh = batch.select("reading_id", "dataset", "v", "observed_at", "loaded_at").dropDuplicates(["reading_id"])
+    fresh = fresh.withColumn("loaded_day", F.to_date("loaded_at"))
+    if path_exists(spark, output):
+        stored = spark.read.schema("reading_id long, batch long, loaded_day date").parquet(output).where(F.col("batch") != batch_id)
+        days = fresh.select("loaded_day").distinct()
+        fresh = fresh.join(stored.join(days, "loaded_day", "left_semi"), "reading_id", "left_anti")
+    fresh.write.mode("overwrite").partitionBy("loaded_day").parquet(f"{output}/batch={batch_id}")
+    return spark.read.schema(fresh.schema).parquet(f"{output}/batch={batch_id}")
+
+
+def dedup_readings(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Pass each reading on once, in whatever order its copies arrive, to the Parquet table
+    ``output``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = batch.select("reading_id", "dataset", "v", "observed_at", "loaded_at").dropDuplicates(["reading_id"])
-        fresh = fresh.withColumn("loaded_day", F.to_date("loaded_at"))
-        if path_exists(spark, output):
-            stored = spark.read.schema("reading_id long, batch long, loaded_day date").parquet(output).where(F.col("batch") != batch_id)
-            days = fresh.select("loaded_day").distinct()
-            fresh = fresh.join(stored.join(days, "loaded_day", "left_semi"), "reading_id", "left_anti")
-        fresh.write.mode("overwrite").partitionBy("loaded_day").parquet(f"{output}/batch={batch_id}")
+        store_unseen(batch, batch_id, output)
 
     return _start(stream, "append", checkpoint, write, available_now)
 
@@ -82,26 +90,27 @@ def hourly_counts_by_dataset(stream: DataFrame, output: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
     """Per dataset and UTC hour of observed_at: rows, non-null values and their exact sum.
 
-    Late rows update their hour whenever they arrive.  The result has one row per dataset and
-    hour, tiny next to the readings, and late rows touch many hours of every dataset in each
-    batch, so each batch rewrites the result from the complete state (a retried batch writes
-    the same table).
+    Late rows update their hour whenever they arrive: each batch adds what its rows change, and
+    ``read_hourly_counts`` adds up the changes.
     """
-    hours = stream.groupBy("dataset", F.window("observed_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count("v").alias("n_values"), exact_sum("v").alias("sum_v")
-    )
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select("dataset", F.col("w.start").alias("window_start"), "n_rows", "n_values",
-                     F.col("sum_v").cast("decimal(38,0)").alias("sum_v")) \
-            .write.mode("overwrite").parquet(output)
+        hours = batch.groupBy("dataset", F.window("observed_at", "1 hour")["start"].alias("window_start")).agg(
+            F.count(F.lit(1)).alias("n_rows"), F.count("v").alias("n_values"), exact_sum("v").alias("sum_v"))
+        write_changes(hours, output, batch_id, HOURLY_COUNTS, _added_hours)
+
+    return _start(stream, "append", checkpoint, write, available_now)
+
+
+HOURLY_COUNTS = "dataset string, window_start timestamp, n_rows long, n_values long, sum_v decimal(38,0)"
+
 
-    return _start(hours, "complete", checkpoint, write, available_now)
+def _added_hours(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("dataset", "window_start").agg(*[F.sum(c).alias(c) for c in ("n_rows", "n_values", "sum_v")])
 
 
 def read_hourly_counts(spark, output: str) -> DataFrame:
-    """The hourly result table as (dataset, window_start, n_rows, n_values, sum_v)."""
-    return spark.read.parquet(output).select("dataset", "window_start", "n_rows", "n_values", "sum_v")
+    """The hourly result as (dataset, window_start, n_rows, n_values, sum_v)."""
+    return _added_hours(read_changes(spark, output, HOURLY_COUNTS))
 
 
 def windowed_mean_with_watermark(stream: DataFrame, output: str, checkpoint: str, delay: str = "1 hour",

@@ -2,11 +2,12 @@
 
 import datetime as dt
 import os
+import random
 import tempfile
 
-
 from blockwise.operators import aggregates as batch
-from blockwise.streaming import aggregates, ingest, matrices
+from blockwise.operators import linalg
+from blockwise.streaming import aggregates, bursts, changes, ingest, matrices
 
 SCHEMA = "reading_id long, dataset string, v long, observed_at timestamp, loaded_at timestamp"
 
@@ -93,3 +94,52 @@ def test_stream_ingest_replaces_older_copies(spark):
     got = sorted((r["dataset"], r["path"], r["line_no"], r["v"]) for r in ingest.read_table(spark, holder["t"]).collect())
     # The newer copy of g.txt holds no valid line, so its older rows are gone too.
     assert got == [("d1", path, 1, 10)]
+
+
+def test_two_sided_products_equal_the_batch_result_after_every_batch(spark, monkeypatch):
+    monkeypatch.setattr(changes, "MERGE_EVERY", 2)
+    rng = random.Random(2)
+    cells = [("m", rng.randrange(5), rng.choice([0, 0, 0, 1, 2, 3]), rng.choice([None, 0, 1, -4, 2 ** 40])) for _ in range(60)]
+    entries = [("m", rng.randrange(5), rng.choice([None, 0, 3, -2])) for _ in range(12)]
+    base = tempfile.mkdtemp(prefix="blockwise-stream-test-")
+    kinds = {"cells": "matrix string, i long, j long, a long", "entries": "matrix string, j long, x long"}
+    arrived = {"cells": [], "entries": []}
+    # Entries come before, between and after the cells; the stream stops after each step.
+    for step, (some_cells, some_entries) in enumerate([([], entries[:4]), (cells[:30], []), (cells[30:], entries[4:8]), ([], entries[8:])]):
+        for name, rows in (("cells", some_cells), ("entries", some_entries)):
+            arrived[name] += rows
+            spark.createDataFrame(rows, kinds[name]).coalesce(1).write.parquet(f"{base}/{name}/{step}")
+        streams = [spark.readStream.schema(kind).parquet(f"{base}/{name}/*") for name, kind in kinds.items()]
+        matrices.matvec_two_sided(*streams, f"{base}/out", f"{base}/checkpoint").awaitTermination()
+        want = linalg.matvec(*[spark.createDataFrame(arrived[name], kind) for name, kind in kinds.items()])
+        assert sorted(matrices.read_products(spark, f"{base}/out").collect()) == sorted(want.collect())
+
+
+def test_bursts_do_not_depend_on_the_order_of_arrival(spark):
+    rng = random.Random(1)
+    t0 = dt.datetime(2026, 1, 1)
+    minutes = [0, 29, 58, 88, 118, 118, 140, 600, 629.9, 660, 3000, 3029, 3059]
+    rows = [(k, d, None, t0 + dt.timedelta(minutes=m), t0) for d in "ab" for k, m in enumerate(minutes, 100 * ord(d)) if d == "a" or k % 2]
+    want = []
+    for d in "ab":
+        burst = []
+        for t in sorted(r[3] for r in rows if r[1] == d) + [dt.datetime.max]:
+            if burst and t - burst[-1] >= dt.timedelta(minutes=30):
+                want.append((d, burst[0], burst[-1], len(burst)))
+                burst = []
+            burst.append(t)
+    rng.shuffle(rows)
+    batches = [spark.createDataFrame(part, SCHEMA) for part in (rows[:9], rows[9:] + rows[:3], rows[5:8])]
+    out = run_twice(spark, batches, bursts.bursts_by_dataset)
+    assert sorted(map(tuple, bursts.read_bursts(spark, out).collect())) == sorted(want)
+
+
+def test_unfinished_and_repeated_writes_count_once(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="blockwise-stream-test-"), "out")
+    batch = spark.createDataFrame([("m", 1, 5)], "matrix string, i long, y long").selectExpr("matrix", "i", "CAST(y AS DECIMAL(38,0)) AS y")
+    for batch_id in (0, 1, 1):
+        changes.write_changes(batch, out, batch_id, matrices.PRODUCTS, matrices._added)
+    # A batch that was stopped while it wrote leaves a folder without its mark.
+    batch.write.parquet(f"{out}/batch-2-stopped")
+    os.remove(f"{out}/batch-2-stopped/_SUCCESS")
+    assert matrices.read_products(spark, out).collect() == [("m", 1, 10)]
