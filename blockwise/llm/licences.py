@@ -34,8 +34,9 @@ COPYRIGHT_LINE = (
     r"|(?:(?i:copyright)[^\p{L}\p{N}\n]*(?:©|\((?i:c)\)|YEAR|HOLDER)|\((?i:c)\)[^\p{L}\p{N}\n]*(?:(?i:copyright)|YEAR))[^\n]*)$"
 ).replace("YEAR", r"(?:\d{4}|(?i:yyyy|year)\b)").replace(
     "HOLDER", r"(?:(?i:by|the) )*(?!(?i:notice|holder|owner|law|licen[cs]e|act|treaty|statement|interest|protection|and|or|in|is|to|of|for)(?i:s?)\b)\p{Lu}")
-# A title that may stand before the text of a short licence, in canonical form.
-TITLE = r"^ (?:the )?(?:NAME )+(?:license|bsd) (?:(?:NAME|license) )*".replace(
+# A title that may stand before the text of a short licence, in canonical form.  Its length is
+# bounded, as Java's regular expressions use the stack for repeated groups.
+TITLE = r"^ (?:the )?(?:NAME ){1,8}(?:license|bsd) (?:(?:NAME|license) ){0,8}".replace(
     "NAME", r"(?:mit|expat|x11|isc|bsd|new|or|revised|modified|simplified|\d|clause)")
 
 # Names that each publisher fills in, and the postal addresses of the Free Software Foundation.
