@@ -148,8 +148,8 @@ def linked_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle: int = 4, radius: int = 4) -> DataFrame:
-    """(id, fp, component_id) for every row: its fingerprint and the smallest id that links of at
-    most ``radius`` differing bits reach, its own included.
+    """(id, fp, component_id, text_hash) for every row: its fingerprint, the smallest id that links of at
+    most ``radius`` differing bits reach, its own included, and a hash of its text.
 
     Null, empty and blank texts have fingerprint 0, linked like any other.  Repeated rows come out
     as often as they go in.  Rows with a null id get their component's smallest id that is not
@@ -160,7 +160,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def prints(texts):
         return [np.array([fingerprint(t, shingle) for t in texts], dtype=np.uint64).view(np.int64)]
 
-    hashed = written(add_columns(own, prints, ["text"], [("fp", "long")]).select("id", "fp"), "fingerprints")
+    hashed = add_columns(own, prints, ["text"], [("fp", "long")]).select("id", "fp", F.xxhash64("text").alias("text_hash"))
+    hashed = written(hashed, "fingerprints")
     # Equal fingerprints are one node, whatever the number of copies.
     distinct = written(hashed.groupBy("fp").agg(F.min("id").alias("least")), "distinct-fingerprints")
     roots = connected_components(linked_fingerprints(distinct, radius))
@@ -168,15 +169,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = written(placed, "placed-fingerprints")
     least = placed.groupBy("root").agg(F.min("least").alias("component_id"))
     named = placed.join(least, "root").select(F.col("fp").alias("node"), "component_id")
-    return hashed.join(named, F.col("fp") == F.col("node")).select(F.col("id").alias(id_col), "fp", "component_id")
+    return hashed.join(named, F.col("fp") == F.col("node")).select(F.col("id").alias(id_col), "fp", "component_id", "text_hash")
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      shingle: int = 4, radius: int = 4) -> DataFrame:
     """The rows of ``docs`` that are the first of their component: the one with the smallest id.
-    Rows repeated with the same id are kept once; rows with a null id are kept, once per text."""
+    Rows that share an id are judged by their own texts; equal ones are kept once.  Rows with a null
+    id are kept, once per text."""
     found = near_duplicates(docs, id_col, text_col, shingle, radius)
-    others = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("__other")).distinct()
-    kept = docs.join(others, docs[id_col] == F.col("__other"), "left_anti")
-    unnamed = F.when(kept[id_col].isNull(), F.xxhash64(kept[text_col]))
-    return kept.withColumn("__unnamed", unnamed).dropDuplicates([id_col, "__unnamed"]).drop("__unnamed")
+    others = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("__other"), F.col("text_hash").alias("__hash")).distinct()
+    hashed = docs.withColumn("__own", F.xxhash64(docs[text_col]))
+    kept = hashed.join(others, (F.col(id_col) == F.col("__other")) & (F.col("__own") == F.col("__hash")), "left_anti")
+    return kept.dropDuplicates([id_col, "__own"]).drop("__own")

@@ -98,6 +98,12 @@ def test_odd_rows_of_near_duplicates(spark):
     assert simhash.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_different_texts_with_one_id_are_judged_apart(spark):
+    rows = [(1, "a b c d e", None, None), (2, "a b c d e", None, None), (2, "quite another text about other things", None, None)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, SCHEMA))
+    assert sorted((r.doc_id, r[1]) for r in kept.collect()) == [(1, "a b c d e"), (2, "quite another text about other things")]
+
+
 def test_components_of_a_long_path(spark):
     path = [(k, k + 1) for k in range(100, 140)] + [(7, 7), (1, 2), (2, 1)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(path, "u long, v long")).collect()}
