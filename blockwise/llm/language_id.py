@@ -120,9 +120,17 @@ def _worker_words(model: Field) -> _Known:
     return _known[model.name]
 
 
+def _words(line: str) -> list[str]:
+    """Runs of letters.  The pattern also takes numerals such as a half or a Roman four for letters."""
+    found = _LETTERS.findall(line)
+    if all(map(str.isalpha, found)):
+        return found
+    return "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
+
+
 def split_lines(text: str | None) -> list[list[str]]:
     """The words of each line that has any, in lower case."""
-    return [w for w in map(_LETTERS.findall, (text or "").lower().split("\n")) if w]
+    return [w for w in map(_words, (text or "").lower().split("\n")) if w]
 
 
 def fit_field(rows: list[tuple[str, str]], seed: int = 0) -> Field:

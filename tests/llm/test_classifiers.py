@@ -130,3 +130,7 @@ def test_an_id_with_many_texts_is_learned_from_once(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "fit_chain", lambda rows, *a, fit=toxicity.fit_chain: seen.append(rows.count()) or fit(rows, *a))
     assert toxicity.score_toxicity(docs, labels).count() == 41
     assert seen[1] == 2
+
+
+def test_numerals_are_no_letters():
+    assert language_id.split_lines("½ ² Ⅷ ①\nab½cd 12 é") == [["ab", "cd", "é"]]
