@@ -2,9 +2,12 @@
 
 The rules' own verdicts label part of the URLs.  A model of the accepted and one of the rejected
 URLs are learned from all of those: variable-order Markov models over characters, where the context
-shortens as far as it was not seen (Witten-Bell smoothing).  Other URLs are judged by the
+shortens as far as it was not seen (Witten-Bell smoothing).  Other URLs are judged whole by the
 difference of the two log-likelihoods per character, against a threshold set on labelled URLs that
 the models did not see.
+
+Spark counts the windows of characters and works out their likelihoods, order by order, in tables
+that grow with the URLs.
 """
 
 from __future__ import annotations
@@ -12,22 +15,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blockwise.llm.rows import add_columns, crc_remainder, map_arrow
-
-# Characters told apart; digits count as one and all others as *.  ^ and $ mark start and end.
-ALPHABET = "abcdefghijklmnopqrstuvwxyz0./_:=&%-*^$"
-ORDER = 4  # a character and at most three before it: no more than len(ALPHABET) ** 4 counts a class
+from blockwise.llm.rows import crc_remainder, written
+from blockwise.session import small_side
 
-_CODE = np.full(256, ALPHABET.index("*"), np.int64)
-for _k, _c in enumerate(ALPHABET[:-2]):
-    _CODE[ord(_c)] = _k
-_CODE[ord("0"):ord("9") + 1] = ALPHABET.index("0")
-_CODE[ord("A"):ord("Z") + 1] = range(26)
+# A character and at most so many less one before it.
+ORDER = 7
+# Different characters that a model reckons with.
+ALPHABET = 64
+# Log-likelihoods are added up as whole numbers of this size, so that sums do not depend on order.
+UNIT = 1e-6
 
 
 @dataclass(frozen=True)
@@ -59,81 +58,73 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule], url_col: str = "url") -
     return out.withColumn("rule", fit)
 
 
-def _grams(url: str) -> np.ndarray:
-    """The URL's windows of ``ORDER`` characters as numbers."""
-    size, mark = len(ALPHABET), ALPHABET.index("^")
-    code = np.concatenate([np.full(ORDER - 1, mark), _CODE[np.frombuffer(url.encode("utf-8", "surrogatepass"), np.uint8)], [mark + 1]])
-    number = np.zeros(len(code) - ORDER + 1, np.int64)
-    for k in range(ORDER):
-        number = number * size + code[k:k + len(number)]
-    return number
-
-
-def _smoothed(counts: np.ndarray) -> np.ndarray:
-    """Probability of the last character given those before it, from counts of windows.  At each
-    order the longer context gets as much say as its counts against its number of followers."""
-    size = len(ALPHABET)
-    prob = np.full(size, 1 / size)
-    for order in range(1, ORDER + 1):
-        own = counts.reshape(-1, size ** order).sum(axis=0).reshape(-1, size)
-        total, kinds = own.sum(axis=1, keepdims=True), (own > 0).sum(axis=1, keepdims=True)
-        before = np.tile(prob.reshape(-1, size), (len(own) // max(1, prob.size // size), 1))
-        prob = np.where(total > 0, (own + kinds * before) / np.maximum(total + kinds, 1), before)
-    return prob.ravel()
-
-
-def fit_ratio(labelled: DataFrame) -> np.ndarray:
-    """Log-likelihood ratio of each window, from (url, accepted) rows.  Windows are counted over all
-    rows by Spark; only the counts, at most one per window and class, come to the driver."""
-    def count(batches):
-        for batch in batches:
-            for accepted in (False, True):
-                own = [_grams(u) for u, a in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if a is accepted]
-                if own:
-                    gram, n = np.unique(np.concatenate(own), return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array([accepted] * len(gram)), pa.array(n)], names=["gram", "accepted", "n"])
-
-    counts = map_arrow(labelled.select("url", "accepted"), count, "gram long, accepted boolean, n long")
-    got = counts.groupBy("gram", "accepted").agg(F.sum("n").alias("n")).toPandas()
-    logs = []
-    for accepted in (True, False):
-        own, table = got[got["accepted"] == accepted], np.zeros(len(ALPHABET) ** ORDER)
-        table[own["gram"].to_numpy(np.int64)] = own["n"]
-        logs.append(np.log(_smoothed(table)))
-    return (logs[0] - logs[1]).astype(np.float32)
-
-
-def filter_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+def _windows(url: str) -> Column:
+    """The URL's windows of ``ORDER`` characters, each ending at one character, the end included.
+    Letters A-Z count as lower case and all digits as one."""
+    plain = F.translate(url, "ABCDEFGHIJKLMNOPQRSTUVWXYZ123456789", "abcdefghijklmnopqrstuvwxyz000000000")
+    padded = F.concat(F.lit("\1" * (ORDER - 1)), plain, F.lit("\2"))
+    return F.transform(F.sequence(F.lit(1), F.char_length(url) + 1), lambda k: F.substring(padded, k, F.lit(ORDER)))
+
+
+def window_ratios(windows: DataFrame) -> DataFrame:
+    """(gram, ratio): for each window, the logarithm of how much likelier its last character is after
+    those before it in accepted URLs than in rejected ones, in ``UNIT``.
+
+    ``windows`` has (gram, accepted, rejected), with the number of labelled URLs' windows of each kind,
+    0 for windows to be judged only.  At each order the longer context gets as much say as its counts
+    against its number of different followers.
+    """
+    kinds = ("accepted", "rejected")
+    shorter = None
+    for size in range(1, ORDER + 1):
+        grams = windows.groupBy(F.expr(f"right(gram, {size})").alias("gram")).agg(*[F.sum(k).alias(k) for k in kinds])
+        if shorter is None:
+            grams = grams.withColumns({f"p_{k}": F.lit(1 / ALPHABET) for k in kinds})
+        else:
+            grams = grams.withColumn("rest", F.expr(f"right(gram, {size - 1})")).join(shorter, "rest").drop("rest")
+        context = Window.partitionBy(F.expr(f"left(gram, {size - 1})"))
+        totals = {f"{name}_{k}": total.over(context) for k in kinds for name, total in (("total", F.sum(k)), ("others", F.count_if(F.col(k) > 0)))}
+        own = {k: F.when(F.col(f"total_{k}") > 0, (F.col(k) + F.col(f"others_{k}") * F.col(f"p_{k}")) / (F.col(f"total_{k}") + F.col(f"others_{k}")))
+               .otherwise(F.col(f"p_{k}")).alias(f"p_{k}") for k in kinds}
+        shorter = grams.withColumns(totals).select(F.col("gram").alias("rest"), *own.values())
+    return shorter.select(F.col("rest").alias("gram"), F.round((F.ln("p_accepted") - F.ln("p_rejected")) / UNIT).cast("long").alias("ratio"))
+
+
+def filter_urls(pages: DataFrame, rules: Sequence[Rule], url_col: str = "url") -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``log_ratio`` (per character; over 0 speaks for
     the URL) and ``verdict`` (allow or block).
 
-    A rule decides where one fits, else the models do.  A fifth of the URLs with a rule, by a hash
-    of the id, is kept from the models and sets the threshold: the one that does best on both kinds
-    of URL, weighed alike.  Null URLs and those without ``://`` have an empty host and path and no
-    characters to judge; they are blocked.  Repeated rows are judged alike; columns of these names
-    are replaced.
+    A rule decides where one fits, else the models do, from the whole URL.  A fifth of the URLs with a
+    rule, by a hash of the URL, is kept from the models and sets the threshold: the one that does best
+    on both kinds of URL, weighed alike.  Null URLs and those without ``://`` have an empty host and
+    path, so that no rule fits; a null URL is judged like an empty one.  Repeated rows are judged
+    alike; columns of these names are replaced.
     """
-    ruled = apply_rules(pages, rules, url_col)
-    allowed = [r.text for r in rules if r.verdict == "allow"]
-    ruled = ruled.withColumn("__text", F.concat("host", "path"))
-    labelled = ruled.where("rule is not null").select(F.col("__text").alias("url"), F.col("rule").isin(allowed).alias("accepted"),
-                                                     (crc_remainder(F.coalesce(F.col(id_col).cast("string"), F.lit("")), 5) == 0).alias("unseen"))
-    shared = pages.sparkSession.sparkContext.broadcast(fit_ratio(labelled.where("not unseen")))
-
-    def score(urls):
-        table = shared.value
-        return [[float(table[_grams(u)].mean()) for u in urls]]
-
-    # Counted in bins of a hundredth between -5 and 5, so the driver gets at most 2002 rows.
-    bins = add_columns(labelled.where("unseen"), score, ["url"], [("log_ratio", "double")])
-    bins = bins.groupBy(F.round(F.greatest(F.lit(-5.0), F.least(F.lit(5.0), "log_ratio")), 2).alias("bin")).agg(
-        F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad")).orderBy("bin").toPandas()
+    ruled = apply_rules(pages, rules, url_col).drop("log_ratio", "verdict").withColumn("__url", F.coalesce(url_col, F.lit("")))
+    accepted = F.col("rule").isin([r.text for r in rules if r.verdict == "allow"])
+    urls = ruled.groupBy("__url").agg(F.first(accepted).alias("accepted"), F.count(F.lit(1)).alias("n"))
+    urls = written(urls.withColumn("unseen", crc_remainder(F.col("__url"), 5) == 0), "urls")
+
+    def learned(verdict) -> Column:
+        return F.sum(F.when(F.coalesce(verdict, F.lit(False)) & ~F.col("unseen"), F.col("n")).otherwise(0))
+
+    spelled = urls.select("*", F.explode(_windows("__url")).alias("gram"))
+    windows = written(spelled.groupBy("gram").agg(learned(F.col("accepted")).alias("accepted"), learned(~F.col("accepted")).alias("rejected")), "url-windows")
+    ratios = small_side(window_ratios(windows))
+    scored = spelled.select("__url", "gram").join(ratios, "gram").groupBy("__url").agg((F.avg("ratio") * UNIT).alias("log_ratio"))
+    scored = written(urls.join(scored, "__url"), "url-scores")
+
+    # Counted in bins of a hundredth between -5 and 5, so the driver gets at most 1001 rows.
+    bins = scored.where("unseen AND accepted IS NOT NULL").groupBy(F.round(F.greatest(F.lit(-5.0), F.least(F.lit(5.0), "log_ratio")), 2).alias("bin")).agg(
+        F.sum(F.when(F.col("accepted"), F.col("n")).otherwise(0)).alias("good"), F.sum(F.when(~F.col("accepted"), F.col("n")).otherwise(0)).alias("bad"))
+    bins = bins.orderBy("bin").toPandas()
     threshold = 0.0
     if len(bins) and bins["good"].sum() and bins["bad"].sum():
         right = bins["good"][::-1].cumsum()[::-1] / bins["good"].sum() + (bins["bad"].cumsum() - bins["bad"]) / bins["bad"].sum()
         best = right[right == right.max()].index
-        threshold = float(bins["bin"][best[len(best) // 2]]) - 0.005
-    judged = add_columns(ruled, score, ["__text"], [("log_ratio", "double")])
-    by_model = F.when((F.col("__text") != "") & (F.col("log_ratio") >= threshold), "allow").otherwise("block")
-    verdict = F.when(F.col("rule").isNull(), by_model).when(F.col("rule").isin(allowed), "allow").otherwise("block")
-    return judged.withColumn("verdict", verdict).drop("__text")
+        k = best[len(best) // 2]
+        # Halfway to the next lower URLs: those to be judged are less clear than those with a rule.
+        threshold = float(bins["bin"][k] + bins["bin"][max(k - 1, 0)]) / 2
+    judged = ruled.join(scored.select("__url", "log_ratio"), "__url")
+    allowed = F.when(F.col("rule").isNotNull(), accepted).otherwise(F.col("log_ratio") >= threshold)
+    return judged.withColumn("verdict", F.when(allowed, "allow").otherwise("block")).drop("__url")

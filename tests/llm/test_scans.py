@@ -223,5 +223,43 @@ def test_models_tell_urls_apart(spark):
     df = spark.createDataFrame(rows, "page_id long, url string")
     got = {r.page_id: r.verdict for r in url_filter.filter_urls(df, RULES).collect()}
     assert {got[1000 + k] for k in range(20)} == {"allow"} and {got[2000 + k] for k in range(20)} == {"block"}
-    assert got[3000] == got[3001] == got[None] == "block"
+    # No rule fits the null URL and the one without a host; the models judge them.
+    assert {got[3000], got[3001]} <= {"allow", "block"} and got[None] == "block"
     assert url_filter.filter_urls(df.limit(0), RULES).count() == 0
+
+
+def test_models_read_the_query(spark):
+    rows = [(k, f"http://x.org/fr/?q=aaa{k}" if k % 2 else f"http://y.net/?q=zzz{k}") for k in range(200)]
+    df = spark.createDataFrame(rows + [(-1, "http://z.com/?q=aaa7"), (-2, "http://z.com/?q=zzz7"), (-3, "q=aaa"), (-4, "q=zzz")], "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.filter_urls(df, RULES).where("page_id < 0").collect()}
+    assert got == {-1: "allow", -2: "block", -3: "allow", -4: "block"}
+
+
+def test_window_ratios_equal_a_plain_model(spark):
+    rng = random.Random(4)
+    size = url_filter.ORDER
+    windows = {"".join(rng.choices("aab", k=size)): (rng.randrange(4), rng.choice([0, 0, 5])) for _ in range(40)}
+
+    def chance(window, kind):
+        """Witten-Bell smoothing as defined, from the empty context up."""
+        p = 1 / url_filter.ALPHABET
+        for k in range(1, size + 1):
+            context, char = window[-k:-1], window[-1]
+            followers = {}
+            for other, counts in windows.items():
+                if other[:-1].endswith(context):
+                    followers[other[-1]] = followers.get(other[-1], 0) + counts[kind]
+            total, others = sum(followers.values()), sum(n > 0 for n in followers.values())
+            p = (followers.get(char, 0) + others * p) / (total + others) if total else p
+        return p
+
+    df = spark.createDataFrame([(w, *n) for w, n in windows.items()], "gram string, accepted long, rejected long")
+    got = {r.gram: r.ratio for r in url_filter.window_ratios(df).collect()}
+    assert got.keys() == windows.keys()
+    assert all(abs(got[w] * url_filter.UNIT - math.log(chance(w, 0) / chance(w, 1))) < 1e-5 for w in windows)
+
+
+def test_single_digits_match_no_licence(spark):
+    texts = ["1 " * 50_000, "2" * 100_000, "mit " * 50_000 + "license"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert licences.find_licences(df).count() == 0
