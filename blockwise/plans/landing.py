@@ -4,9 +4,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from blockwise.operators.differences import row_differences
 from blockwise.plans.landing_sql import PARSED_TRIPLE_LINES, PARSED_VALUE_LINES
-from blockwise.session import table, work_path
+from blockwise.session import freeze, small_side, table, work_path
 from blockwise.sources import triples, values
 
 
@@ -82,6 +84,22 @@ def redelivered_value_files(spark: SparkSession, folder: str) -> DataFrame:
     return values.redelivered_files(value_lines(spark, folder))
 
 
+REDELIVERED_LINE_DIFF_SQL = """
+WITH c AS (SELECT path, min(landed_at) AS first, max(landed_at) AS last FROM value_lines GROUP BY path),
+l AS (SELECT DISTINCT ON (path, landed_at, line_no) path, line, landed_at = first AS b, landed_at = last AS a FROM value_lines JOIN c USING (path))
+SELECT path, line, count(*) FILTER (b) AS n_before, count(*) FILTER (a) AS n_after FROM l GROUP BY path, line HAVING n_before <> n_after
+"""
+
+
+def redelivered_line_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that the first and the latest copies of integer files do not hold equally often."""
+    lines = value_lines(spark, folder).select("path", "landed_at", "line_no", "line")
+    copies = lines.groupBy("path").agg(F.min("landed_at").alias("first"), F.max("landed_at").alias("last")).where("first < last")
+    landed = lines.join(small_side(copies), "path").where("landed_at IN (first, last)")
+    landed = freeze(landed.dropDuplicates(["path", "landed_at", "line_no"]))
+    return row_differences(landed.where("landed_at = first"), landed.where("landed_at = last"), ["path"], ["line"])
+
+
 READ_MATRIX_VECTOR_SQL = f"WITH {PARSED_TRIPLE_LINES} SELECT matrix, kind, i, j, val FROM tl WHERE reason IS NULL"
 
 

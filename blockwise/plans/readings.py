@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockwise.operators import aggregates, buckets, distances, distributions, quantiles, ranking
+from blockwise.operators import aggregates, buckets, distances, distributions, quantiles, ranking, sketches
 from blockwise.operators.ranking import group_count, hash_groups
 from blockwise.plans.sql import exact_mean as duck_mean
 from blockwise.session import freeze, table, work_path
@@ -504,3 +504,11 @@ def clean_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Publish readings without copies and outliers; returns the outliers."""
     base = work_path(spark, "clean-readings")
     return clean_readings_job(spark, f"{folder.rstrip('/')}/readings.parquet", f"{base}/clean", f"{base}/outliers")
+
+
+def distinct_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimates of the distinct values per dataset and day, month and overall, and in total, from
+    sketches that are stored by day."""
+    store = work_path(spark, "distinct-sketches")
+    sketches.add_days(readings(spark, folder), store)
+    return sketches.distinct_rollup(spark, store)
