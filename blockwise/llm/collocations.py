@@ -7,7 +7,7 @@ united, and then all of these candidates are counted exactly over all texts.
 
 A shard is as large as the corpus makes it, so no task holds one: tasks count the phrases of their
 texts a chunk at a time and deal the phrases' hashes to buckets, where a shard's counts meet.  The
-united candidates are a bitmap of fixed size over hash values.  A phrase that only shares its bit
+united candidates are a bitmap of bounded size over hash values.  A phrase that only shares its bit
 with a candidate costs a little work in the last count, which goes by the phrase itself; none is lost.
 """
 
@@ -25,11 +25,10 @@ from pyspark.sql import functions as F
 
 from blockwise.llm.rows import map_arrow, written
 
-SHARDS = 10
+SHARDS = 3
 # Words that a task counts at a time.
 CHUNK_WORDS = 1 << 21
-# Bits of the map of candidates, as a power of two (8 MiB).
-MAP_BITS = 26
+MAP_BITS = 29
 _BREAK = b"\xff"  # in no UTF-8 text
 _LETTERS = bytes(_BREAK[0] if c in b".,;:!?\n\v\f\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
 
@@ -103,36 +102,43 @@ def _chunks(batches) -> Iterator[_Chunk]:
 def _candidate_map(texts: DataFrame, support: int, longest: int) -> np.ndarray:
     """The map of the phrases that are frequent in some shard, one bit for each hash beginning."""
     shards = max(1, min(SHARDS, support))
-    enough = -(-support // shards)
+    enough = min(-(-support // shards), 255)
     bits = min(max(4, (2 * texts.rdd.getNumPartitions()).bit_length()), MAP_BITS - 3)
+    own_bits = min(MAP_BITS - bits, 19)
 
     def deal(batches):
         from pyspark import TaskContext
         shard = TaskContext.get().partitionId() % shards
         for chunk in _chunks(batches):
-            # More than ``enough`` occurrences need not be told apart from ``enough``.
-            found = np.sort(np.concatenate([np.repeat(h, np.minimum(n, enough)) for _, _, n, h in chunk.phrases(longest)] or [np.zeros(0, np.uint64)]))
-            ends = np.searchsorted(found >> np.uint64(64 - bits), np.arange(1, (1 << bits) + 1, dtype=np.uint64))
-            rest = (found >> np.uint64(32 - bits)).astype(np.uint32)
-            blobs = [x.tobytes() for x in np.split(rest, ends[:-1])]
+            # A bucket for the hash's first bits; the next 24 tell its phrases apart, 8 more count them.
+            found = [hashes >> np.uint64(40 - bits) << np.uint64(8) | np.minimum(times, 255).astype(np.uint64)
+                     for _, _, times, hashes in chunk.phrases(longest)]
+            packed = np.sort(np.concatenate(found or [np.zeros(0, np.uint64)]))
+            ends = np.searchsorted(packed >> np.uint64(32), np.arange(1, 1 << bits, dtype=np.uint64))
+            # Bytes of equal weight lie together: so they compress well.
+            blobs = [x.view(np.uint8).reshape(-1, 4).T.tobytes() for x in np.split(packed.astype(np.uint32), ends)]
             yield pa.RecordBatch.from_arrays([pa.array([shard] * len(blobs), pa.int64()), pa.array(range(len(blobs)), pa.int64()),
-                                              pa.array(blobs, pa.binary())], names=["shard", "bucket", "hashes"])
+                                              pa.array(blobs, pa.binary())], names=["shard", "bucket", "phrases"])
 
     def mine(key, table):
-        found = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("hashes")]))
-        frequent = found[enough - 1:][found[enough - 1:] == found[:len(found) - enough + 1]]
-        own = np.zeros(1 << MAP_BITS - bits, np.uint8)
-        own[frequent >> np.uint32(32 - MAP_BITS + bits)] = 1
+        parts = [np.frombuffer(x.as_buffer(), np.uint8).reshape(4, -1).T for x in table.column("phrases")]
+        found = np.sort(np.ascontiguousarray(np.concatenate(parts)).view(np.uint32).ravel())
+        own = np.zeros(1 << own_bits, np.uint8)
+        if len(found):
+            hashes = found >> np.uint32(8)
+            starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+            times = np.add.reduceat((found & np.uint32(255)).astype(np.int64), starts)
+            own[hashes[starts[times >= enough]] >> np.uint32(24 - own_bits)] = 1
         return pa.table({"bucket": pa.array([key[1].as_py()], pa.int64()), "map": pa.array([np.packbits(own).tobytes()], pa.binary())})
 
     def unite(key, table):
         own = np.bitwise_or.reduce([np.frombuffer(x.as_buffer(), np.uint8) for x in table.column("map")])
         return pa.table({"bucket": pa.array([key[0].as_py()], pa.int64()), "map": pa.array([own.tobytes()], pa.binary())})
 
-    dealt = map_arrow(texts, deal, "shard long, bucket long, hashes binary")
+    dealt = map_arrow(texts, deal, "shard long, bucket long, phrases binary")
     mined = dealt.groupBy("shard", "bucket").applyInArrow(mine, "bucket long, map binary")
     united = mined.groupBy("bucket").applyInArrow(unite, "bucket long, map binary")
-    whole = np.zeros((1 << bits, 1 << MAP_BITS - bits - 3), np.uint8)
+    whole = np.zeros((1 << bits, 1 << own_bits - 3), np.uint8)
     for row in united.toLocalIterator():
         whole[row["bucket"]] = np.frombuffer(row["map"], np.uint8)
     return whole.ravel()
@@ -152,6 +158,7 @@ def frequent_phrases(docs: DataFrame, support: int = 30, longest: int = 4, text_
 
     def recount(batches):
         known = candidates.value
+        unused = np.uint64(62 - len(known).bit_length())
         for chunk in _chunks(batches):
             spelled, lang, ids = chunk.spelled, chunk.lang, chunk.ids
             words = defaultdict(int)
@@ -160,7 +167,7 @@ def frequent_phrases(docs: DataFrame, support: int = 30, longest: int = 4, text_
                     for k, n in zip(ids[first].tolist(), times.tolist()):
                         words[lang[k]] += n
                     yield _rows(list(words), 0, [b""] * len(words), list(words.values()))
-                bit = hashes >> np.uint64(64 - MAP_BITS)
+                bit = hashes >> unused
                 may = np.flatnonzero(known[bit >> np.uint64(3)] >> (np.uint64(7) - (bit & np.uint64(7))).astype(np.uint8) & 1)
                 for part in np.array_split(may, len(may) // 50_000 + 1):
                     rows = ids[first[part][:, None] + np.arange(size)].tolist()
