@@ -10,9 +10,10 @@ from blockwise.llm.rows import written
 
 def _with_least(edges: DataFrame) -> DataFrame:
     """Each edge (u, v) with m, the smallest of u and its neighbours.  The minimum is taken by a
-    partial aggregate, so a node with very many edges is never gathered in one task."""
+    partial aggregate and written before the join, so that Spark can split the edges of a node that has
+    very many."""
     least = edges.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("x"), F.least("u", "m").alias("m"))
-    return edges.join(least, F.col("u") == F.col("x")).drop("x")
+    return edges.join(written(least, "least-neighbours"), F.col("u") == F.col("x")).drop("x")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

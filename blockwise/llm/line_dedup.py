@@ -93,7 +93,8 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         named = written(named, "common-prefixes")
         interval = ["size", "a", "b"]
         originals = named.groupBy(*interval).agg(F.min(F.struct(*key)).alias("original"), F.count("*").alias("n")).where("n > 1")
-        originals = originals.select(*[F.col(c).alias(f"o_{c}") for c in interval], "original")
+        # Written first: a join can be split at a very frequent run only if no side is grouped by its key.
+        originals = written(originals.select(*[F.col(c).alias(f"o_{c}") for c in interval], "original"), "first-runs")
         same = (F.col("size") == F.col("o_size")) & (F.col("a") == F.col("o_a")) & (F.col("b") == F.col("o_b"))
         copies = named.join(originals, same).where(~F.struct(*key).eqNullSafe(F.col("original"))).select(*key, "size")
         later = copies if later is None else later.union(copies)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from blockwise.llm import line_dedup, simhash
+from blockwise.llm import components, line_dedup, simhash
 from blockwise.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, component_id string, U string"
@@ -144,3 +144,20 @@ def test_odd_rows_of_line_dedup(spark):
     assert got.columns == [*df.columns, "n_lines_cut"]
     assert sorted((r.doc_id or 0, r.text or "") for r in got.collect()) == [(0, ""), (1, line), (1, line), (2, "a\nb"), (3, "a\nb")]
     assert line_dedup.drop_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_a_node_with_very_many_edges_is_split(spark):
+    """Its edges are dealt to several tasks of the join with the nodes' smallest neighbours."""
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        edges = spark.range(0, 40_000, 1, 16).selectExpr("if(id % 2 = 0, 0, id) AS u", "id + 1 AS v")
+        joined = components._with_least(edges)
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
