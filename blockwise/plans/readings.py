@@ -126,7 +126,7 @@ def mode_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """Per dataset, a HyperLogLog++ estimate of the distinct values (1% standard error)."""
+    """Per dataset, a HyperLogLog estimate of the distinct values (about 1% standard error)."""
     return aggregates.approx_count_distinct(readings(spark, folder), by=["dataset"])
 
 
