@@ -1,9 +1,8 @@
 """Batch jobs over landed files: validate every line, keep each file's latest delivery, publish.
 
 Each job is an entry point taking the landed line table (``source``, a Parquet folder of
-(path, line_no, line, landed_at)) and output locations.  Every write is an overwrite of the job's
-own output, so running a job again on the same input gives the same tables, and a job stopped
-part-way is resumed by running it again.  Invalid lines go to a quarantine table with their
+(path, line_no, line, landed_at)) and output locations.  Running a job again on the same
+input gives the same tables, and a job stopped part-way is resumed by running it again.  Invalid lines go to a quarantine table with their
 path, line number, text and reason.
 
 The ``(spark, folder)`` queries at the end run a job with outputs in a fresh folder below the
@@ -23,6 +22,7 @@ from blockwise.plans.landing_sql import CURRENT_VALUE_LINES, PARSED_TRIPLE_LINES
 from blockwise.plans.sql import exact_mean as duck_mean
 from blockwise.session import freeze, range_partitions, work_path
 from blockwise.sources import sinks, triples, values
+from blockwise.streaming.changes import upsert_rows
 
 
 class DisagreementError(AssertionError):
@@ -65,8 +65,7 @@ def read_back(df: DataFrame, output: str, cols: Sequence[str]) -> DataFrame:
 
 
 def _publish(df: DataFrame, output: str, cols: Sequence[str]) -> DataFrame:
-    sinks.upsert_partitions(df, output, ["dataset"])
-    return read_back(df, output, cols)
+    return upsert_rows(df.select(*cols), output, ["dataset"])
 
 
 def ingest_value_files_job(spark: SparkSession, source: str, output: str, quarantine: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Writers: key-ordered folders and per-key upserts.
+"""Writers of key-ordered folders.
 
 ``write_ordered`` range-partitions on the key and sorts each partition, so the files of the
 output folder, read in name order (Spark names them by partition number), give the rows in key
@@ -33,12 +33,3 @@ def path_exists(spark, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
-
-
-def upsert_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
-    """Replace exactly the partitions present in ``df`` and keep all others (an upsert by key).
-
-    Writing the same rows again gives the same table, so a retried write is harmless.
-    """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).format(fmt).save(path))

@@ -3,12 +3,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blockwise.functions.numeric import exact_mean, exact_sum
-from blockwise.sources.sinks import path_exists, upsert_partitions
+from blockwise.sources.sinks import path_exists
 from blockwise.streaming.changes import read_changes, write_changes
 
 
@@ -18,44 +20,79 @@ def _start(stream: DataFrame, mode: str, checkpoint: str, batch_fn, available_no
     return writer.start()
 
 
-def upsert_by_dataset(output: str, finish):
-    """A foreachBatch function that upserts the batch's changed rows by dataset partition."""
-
+def _keep_adding(stream: DataFrame, output: str, checkpoint: str, available_now: bool, schema: str,
+                 summed: Callable[[DataFrame], DataFrame], added: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+    """Write each batch ``summed`` up; the rows of several batches are ``added`` up when they are read or merged."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(finish(batch), output, ["dataset"])
+        write_changes(summed(batch), output, batch_id, schema, added)
+
+    return _start(stream, "append", checkpoint, write, available_now)
+
+
+MEANS = "dataset string, n long, s decimal(38,0)"
 
-    return write
+
+def _added_means(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("dataset").agg(F.sum("n").alias("n"), F.sum("s").cast("decimal(38,0)").alias("s"))
 
 
 def mean_by_dataset(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Per dataset, n and the exact mean of non-null v, upserted by dataset as rows arrive."""
-    state = stream.groupBy("dataset").agg(F.count("v").alias("n"), exact_sum("v").alias("s"))
+    """Per dataset, n and the exact mean of non-null v as rows arrive, for ``read_means``."""
+    def summed(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("dataset").agg(F.count("v").alias("n"), exact_sum("v").alias("s"))
+
+    return _keep_adding(stream, output, checkpoint, available_now, MEANS, summed, _added_means)
+
+
+def read_means(spark: SparkSession, output: str) -> DataFrame:
+    """(dataset, n, mean) of the rows so far."""
+    return _added_means(read_changes(spark, output, MEANS)).select("dataset", "n", exact_mean("s", "n").alias("mean"))
+
 
-    def finish(batch: DataFrame) -> DataFrame:
-        return batch.select("dataset", "n", exact_mean("s", "n").alias("mean"))
+DISTINCT_COUNTS = "dataset string, n_distinct long"
 
-    return _start(state, "update", checkpoint, upsert_by_dataset(output, finish), available_now)
+
+def _added_distinct(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("dataset").agg(F.sum("n_distinct").alias("n_distinct"))
 
 
 def distinct_by_dataset(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Per dataset, the exact number of distinct non-null v, however late a row arrives.
+    """Per dataset, the exact number of distinct non-null v, however late a row arrives, for
+    ``read_distinct_counts``.
 
-    The state keeps each (dataset, value) once; a dataset whose values are all NULL keeps one
-    NULL row and counts 0.
+    The state keeps each (dataset, value) once and lets it pass once, so that the numbers of the batches
+    add up; a dataset whose values are all NULL keeps one NULL row and counts 0.
     """
-    seen = stream.select("dataset", "v").dropDuplicates(["dataset", "v"])
-    state = seen.groupBy("dataset").agg(F.count("v").alias("n_distinct"))
-    return _start(state, "update", checkpoint, upsert_by_dataset(output, lambda b: b), available_now)
+    def summed(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("dataset").agg(F.count("v").alias("n_distinct"))
+
+    unseen = stream.select("dataset", "v").dropDuplicates(["dataset", "v"])
+    return _keep_adding(unseen, output, checkpoint, available_now, DISTINCT_COUNTS, summed, _added_distinct)
+
+
+def read_distinct_counts(spark: SparkSession, output: str) -> DataFrame:
+    """(dataset, n_distinct) of the rows so far."""
+    return _added_distinct(read_changes(spark, output, DISTINCT_COUNTS))
+
+
+RANGES = "dataset string, min_v long, max_v long"
+
+
+def _added_ranges(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("dataset").agg(F.min("min_v").alias("min_v"), F.max("max_v").alias("max_v"))
 
 
 def range_by_dataset(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Per dataset, smallest and largest non-null v and their difference."""
-    state = stream.groupBy("dataset").agg(F.min("v").alias("min_v"), F.max("v").alias("max_v"))
+    """Per dataset, smallest and largest non-null v as rows arrive, for ``read_ranges``."""
+    def summed(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("dataset").agg(F.min("v").alias("min_v"), F.max("v").alias("max_v"))
+
+    return _keep_adding(stream, output, checkpoint, available_now, RANGES, summed, _added_ranges)
 
-    def finish(batch: DataFrame) -> DataFrame:
-        return batch.select("dataset", "min_v", "max_v", (F.col("max_v") - F.col("min_v")).alias("diameter"))
 
-    return _start(state, "update", checkpoint, upsert_by_dataset(output, finish), available_now)
+def read_ranges(spark: SparkSession, output: str) -> DataFrame:
+    """(dataset, min_v, max_v, diameter) of the rows so far; diameter is max_v - min_v."""
+    return _added_ranges(read_changes(spark, output, RANGES)).withColumn("diameter", F.col("max_v") - F.col("min_v"))
 
 
 def store_unseen(batch: DataFrame, batch_id: int, output: str) -> DataFrame:
@@ -93,12 +130,11 @@ def hourly_counts_by_dataset(stream: DataFrame, output: str, checkpoint: str,
     Late rows update their hour whenever they arrive: each batch adds what its rows change, and
     ``read_hourly_counts`` adds up the changes.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        hours = batch.groupBy("dataset", F.window("observed_at", "1 hour")["start"].alias("window_start")).agg(
+    def summed(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("dataset", F.window("observed_at", "1 hour")["start"].alias("window_start")).agg(
             F.count(F.lit(1)).alias("n_rows"), F.count("v").alias("n_values"), exact_sum("v").alias("sum_v"))
-        write_changes(hours, output, batch_id, HOURLY_COUNTS, _added_hours)
 
-    return _start(stream, "append", checkpoint, write, available_now)
+    return _keep_adding(stream, output, checkpoint, available_now, HOURLY_COUNTS, summed, _added_hours)
 
 
 HOURLY_COUNTS = "dataset string, window_start timestamp, n_rows long, n_values long, sum_v decimal(38,0)"

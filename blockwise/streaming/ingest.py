@@ -1,12 +1,10 @@
 """Continuous landing of integer files into the typed table of current valid values.
 
-Each micro-batch of landed lines is merged into the table per dataset partition: for every
-path the latest landing seen so far (in the batch or before it) wins, all rows of older copies
-of that path are removed, and identical repeated lines count once.  A side table keeps each
-path's latest landing time, so a newer copy with no valid line still removes the old rows (a
-partition left empty keeps one marker row with a NULL path, which readers skip).
-Invalid lines of each batch go to ``quarantine/batch=<id>``.  Merging the same batch twice gives
-the same table, so a batch retried after a failure does no harm.
+A copy of a file (a path and landing time) may arrive in pieces, after or together with a newer copy,
+and may hold no valid line.  Each micro-batch adds its valid lines to the table, and one row without
+a value for every copy it holds a line of; readers keep the lines of each path's newest copy.  Nothing
+that is stored is replaced, so a stop at any moment neither loses nor doubles a row.  Invalid lines of
+each batch go to ``quarantine/batch=<id>``.
 """
 
 from __future__ import annotations
@@ -19,62 +17,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blockwise.session import freeze, small_side
 from blockwise.sources import values
-from blockwise.sources.sinks import path_exists, upsert_partitions
+from blockwise.streaming.changes import read_changes, write_changes
 
 TABLE_COLUMNS = ["dataset", "path", "line_no", "v", "landed_at"]
-# Storage is partitioned by dataset and a hash bucket of the path, so a batch rewrites only the
-# buckets of the paths it touches, never a whole hot dataset.
-PATH_BUCKETS = 64
-PARTITIONS = ["dataset", "path_bucket"]
-TABLE_SCHEMA = "path string, line_no bigint, v bigint, landed_at timestamp, dataset string, path_bucket bigint"
-LANDINGS_SCHEMA = "path string, landed_at timestamp, dataset string, path_bucket bigint"
-
-
-def merge_batch(batch: DataFrame, batch_id: int, table: str, landings: str, quarantine: str) -> None:
-    """Merge one batch of landed lines into the typed ``table`` and the ``landings`` side table."""
-    spark = batch.sparkSession
-    if batch.isEmpty():
-        return
-    parsed = values.parse_lines(batch).withColumn("dataset", values.dataset_of(F.col("path"))) \
-        .withColumn("path_bucket", F.pmod(F.xxhash64("path"), F.lit(PATH_BUCKETS)))
-    parsed = freeze(parsed)
+TABLE_SCHEMA = "dataset string, path string, line_no long, v long, landed_at timestamp"
+
+
+def _current(rows: DataFrame) -> DataFrame:
+    """The rows of each path's newest copy, repeated ones once."""
+    # One row per path, written first so that a join on the path of a very large file can be split.
+    newest = small_side(rows.where("v IS NULL").groupBy("path").agg(F.max("landed_at").alias("landed_at")))
+    return rows.join(newest, ["path", "landed_at"]).select(*TABLE_COLUMNS).dropDuplicates(["path", "line_no", "v"])
+
+
+def add_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -> None:
+    """Add one batch of landed lines to the typed ``table``."""
+    parsed = freeze(values.parse_lines(batch).withColumn("dataset", values.dataset_of(F.col("path"))))
     parsed.where(F.col("reason").isNotNull()).select("path", "line_no", "landed_at", "line", "reason") \
         .write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}"))
-    touched = small_side(parsed.select(*PARTITIONS).distinct())
-    batch_latest = parsed.groupBy(*PARTITIONS, "path").agg(F.max("landed_at").alias("landed_at"))
-    new_rows = parsed.where(F.col("reason").isNull()).select(*TABLE_COLUMNS, "path_bucket")
-    if path_exists(spark, landings):
-        old_latest = spark.read.schema(LANDINGS_SCHEMA).parquet(landings).join(touched, PARTITIONS) \
-            .select(*PARTITIONS, "path", "landed_at")
-        old_rows = spark.read.schema(TABLE_SCHEMA).parquet(table).join(touched, PARTITIONS) \
-            .where(F.col("path").isNotNull()).select(*TABLE_COLUMNS, "path_bucket")
-    else:
-        old_latest = batch_latest.limit(0)
-        old_rows = new_rows.limit(0)
-    latest = old_latest.unionByName(batch_latest).groupBy(*PARTITIONS, "path") \
-        .agg(F.max("landed_at").alias("landed_at"))
-    rows = old_rows.unionByName(new_rows).join(latest, [*PARTITIONS, "path", "landed_at"]) \
-        .dropDuplicates(["path", "line_no"])
-    rows = rows.select(*TABLE_COLUMNS, "path_bucket")
-    # A touched partition left without rows gets one marker row (NULL path), so that the
-    # overwrite still replaces it; readers drop the markers.
-    emptied = touched.join(rows.select(*PARTITIONS).distinct(), PARTITIONS, "left_anti")
-    markers = emptied.select(
-        "dataset", F.lit(None).cast("string").alias("path"), F.lit(None).cast("long").alias("line_no"),
-        F.lit(None).cast("long").alias("v"), F.lit(None).cast("timestamp").alias("landed_at"), "path_bucket",
-    )
-    # Materialise before overwriting the partitions the merge has read.
-    rows, latest = freeze(rows.unionByName(markers)), freeze(latest)
-    upsert_partitions(rows, table, PARTITIONS)
-    upsert_partitions(latest, landings, PARTITIONS)
-
-
-def ingest_values(lines: DataFrame, table: str, landings: str, quarantine: str, checkpoint: str,
+    copies = parsed.select("dataset", "path", F.lit(None).cast("long").alias("line_no"), F.lit(None).cast("long").alias("v"), "landed_at").distinct()
+    valid = parsed.where(F.col("reason").isNull()).select(*TABLE_COLUMNS)
+    write_changes(valid.unionByName(copies), table, batch_id, TABLE_SCHEMA, _current)
+
+
+def ingest_values(lines: DataFrame, table: str, quarantine: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
-    """Start the continuous ingest of a stream of landed lines (path, line_no, line, landed_at)."""
+    """Start the continuous ingest of a stream of landed lines (path, line_no, line, landed_at), for
+    ``read_table``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, batch_id, table, landings, quarantine)
+        add_batch(batch, batch_id, table, quarantine)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -83,4 +55,4 @@ def ingest_values(lines: DataFrame, table: str, landings: str, quarantine: str,
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """The typed table of current valid values."""
-    return spark.read.schema(TABLE_SCHEMA).parquet(table).where(F.col("path").isNotNull()).select(*TABLE_COLUMNS)
+    return _current(read_changes(spark, table, TABLE_SCHEMA)).where("v IS NOT NULL")

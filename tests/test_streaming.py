@@ -5,6 +5,9 @@ import os
 import random
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from blockwise.operators import aggregates as batch
 from blockwise.operators import linalg
 from blockwise.streaming import aggregates, bursts, changes, ingest, matrices
@@ -35,7 +38,7 @@ def run_twice(spark, batches, start):
 def test_stream_mean_equals_batch(spark):
     b1, b2 = reading_batches(spark)
     out = run_twice(spark, [b1, b2], aggregates.mean_by_dataset)
-    got = sorted(tuple(r) for r in spark.read.parquet(out).select("dataset", "n", "mean").collect())
+    got = sorted(tuple(r) for r in aggregates.read_means(spark, out).collect())
     want = sorted(tuple(r) for r in batch.mean(b1.unionByName(b2), by=["dataset"]).collect())
     assert got == want
 
@@ -43,10 +46,10 @@ def test_stream_mean_equals_batch(spark):
 def test_stream_distinct_and_range(spark):
     b1, b2 = reading_batches(spark)
     out = run_twice(spark, [b1, b2], aggregates.distinct_by_dataset)
-    got = {r["dataset"]: r["n_distinct"] for r in spark.read.parquet(out).collect()}
+    got = {r["dataset"]: r["n_distinct"] for r in aggregates.read_distinct_counts(spark, out).collect()}
     assert got == {"a": 2, "b": 1, "c": 0}
     out = run_twice(spark, [b1, b2], aggregates.range_by_dataset)
-    got = {r["dataset"]: (r["min_v"], r["max_v"], r["diameter"]) for r in spark.read.parquet(out).collect()}
+    got = {r["dataset"]: (r["min_v"], r["max_v"], r["diameter"]) for r in aggregates.read_ranges(spark, out).collect()}
     assert got == {"a": (-7, 5, 12), "b": (2 ** 62, 2 ** 62, 0), "c": (None, None, None)}
 
 
@@ -88,7 +91,7 @@ def test_stream_ingest_replaces_older_copies(spark):
 
     def start(stream, out, ckpt):
         holder["t"] = f"{out}/table"
-        return ingest.ingest_values(stream, f"{out}/table", f"{out}/landings", f"{out}/quarantine", ckpt)
+        return ingest.ingest_values(stream, f"{out}/table", f"{out}/quarantine", ckpt)
 
     run_twice(spark, [first, repeat, newer], start)
     got = sorted((r["dataset"], r["path"], r["line_no"], r["v"]) for r in ingest.read_table(spark, holder["t"]).collect())
@@ -143,3 +146,54 @@ def test_unfinished_and_repeated_writes_count_once(spark):
     batch.write.parquet(f"{out}/batch-2-stopped")
     os.remove(f"{out}/batch-2-stopped/_SUCCESS")
     assert matrices.read_products(spark, out).collect() == [("m", 1, 10)]
+
+
+def test_merged_changes_are_read_once_and_few_folders_are_left(spark, monkeypatch):
+    monkeypatch.setattr(changes, "MERGE_EVERY", 2)
+    out = os.path.join(tempfile.mkdtemp(prefix="blockwise-stream-test-"), "out")
+    for batch_id in range(7):
+        batch = spark.createDataFrame([("d", batch_id, 10 ** batch_id)], "dataset string, n long, s long").selectExpr("dataset", "n", "CAST(s AS DECIMAL(38,0)) AS s")
+        changes.write_changes(batch, out, batch_id, aggregates.MEANS, aggregates._added_means)
+        got = aggregates._added_means(changes.read_changes(spark, out, aggregates.MEANS)).collect()
+        assert got == [("d", sum(range(batch_id + 1)), int("1" * (batch_id + 1)))]
+    # Batches 0 to 3, 4 to 5, and 6.
+    assert changes.read_changes(spark, out, aggregates.MEANS).count() == 3
+
+
+def test_upserted_rows_replace_those_of_their_keys(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="blockwise-upsert-test-"), "out")
+    changes.upsert_rows(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "dataset string, n long"), out, ["dataset"])
+    got = changes.upsert_rows(spark.createDataFrame([("b", None), (None, 4), ("01", 5)], "dataset string, n long"), out, ["dataset"])
+    assert sorted(map(tuple, got.collect()), key=str) == [("01", 5), ("a", 1), ("b", None), (None, 4)]
+
+
+def test_a_stop_while_lines_are_merged_loses_and_doubles_nothing(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="blockwise-stream-test-")
+    schema = "path string, line_no long, line string, landed_at timestamp"
+    t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 3)
+    # Made-up landed lines; the second batch holds a newer copy of one file, the rest of another and an old copy.
+    a, b, c = (f"landing/values/d/{name}.txt" for name in "abc")
+    first = [(a, 1, "1", t1), (b, 1, "5", t1), (c, 1, "8", t2)]
+    second = [(a, 1, "2", t2), (b, 2, "6", t1), (b, 1, "5", t1), (c, 2, "9", t1)]
+
+    def run(rows=None, k=0):
+        if rows:
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{base}/landing/{k}")
+        stream = spark.readStream.schema(schema).parquet(f"{base}/landing/*")
+        ingest.ingest_values(stream, f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint").awaitTermination()
+        return sorted((r["path"], r["line_no"], r["v"]) for r in ingest.read_table(spark, f"{base}/table").collect())
+
+    assert run(first) == [(a, 1, 1), (b, 1, 5), (c, 1, 8)]
+    monkeypatch.setattr(changes, "MERGE_EVERY", 2)
+    merge = ingest._current
+
+    def stopped(rows):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(ingest, "_current", stopped)
+    with pytest.raises(StreamingQueryException):
+        run(second, 1)
+    monkeypatch.setattr(ingest, "_current", merge)
+    want = [(a, 1, 2), (b, 1, 5), (b, 2, 6), (c, 1, 8)]
+    assert sorted((r["path"], r["line_no"], r["v"]) for r in ingest.read_table(spark, f"{base}/table").collect()) == want
+    assert run() == want
