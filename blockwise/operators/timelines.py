@@ -11,12 +11,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blockwise.functions.numeric import EXACT_SUM_TYPE
+from blockwise.functions.numeric import EXACT_SUM_TYPE, exact_mean
 from blockwise.operators.ranking import rank_rows
 from blockwise.session import freeze, range_partitions, small_side
 
 # Rows of the fullest group that one cell of a trailing frame should hold at most.
 ROWS_PER_CELL = 1_000_000
+DAY_MICROS = 86_400_000_000
 
 
 def _keys(cols: Sequence[str]) -> list[Column]:
@@ -60,6 +61,15 @@ def latest_before(df: DataFrame, others: DataFrame, on: str, take: Sequence[str]
         *df.columns, *[F.col(f"__latest.__take{k}").alias(c) for k, c in enumerate(take)])
 
 
+def _cells(df: DataFrame, stretch: Sequence[str], col: str, micros: int) -> int:
+    """Into how many equal cells a stretch of ``micros`` is cut so that the fullest one's stay small."""
+    fullest = df.groupBy(*stretch).agg(F.count(col).alias("n")).agg(F.max("n")).first()[0] or 0
+    cells = max(1, -(-fullest // ROWS_PER_CELL))
+    while micros % cells:
+        cells += 1
+    return cells
+
+
 def with_time_before(df: DataFrame, by: Sequence[str], on: str, micros: int, col: str = "v") -> DataFrame:
     """``df`` with ``n_before``, ``sum_before`` and ``max_before``: the number, exact sum and maximum of the
     non-null ``col`` of those rows equal in ``by`` whose timestamp ``on`` is earlier than the row's own, by
@@ -72,10 +82,7 @@ def with_time_before(df: DataFrame, by: Sequence[str], on: str, micros: int, col
     """
     at = F.unix_micros(on)
     whole = df.withColumn("__frame", F.expr(f"(unix_micros(`{on}`) - pmod(unix_micros(`{on}`), {micros})) div {micros}"))
-    fullest = whole.groupBy(*by, "__frame").agg(F.count(col).alias("n")).agg(F.max("n")).first()[0] or 0
-    cells = max(1, -(-fullest // ROWS_PER_CELL))
-    while micros % cells:
-        cells += 1
+    cells = _cells(whole, [*by, "__frame"], col, micros)
     size = micros // cells
     placed = df.withColumns({"__offset": F.pmod(at, F.lit(size)), "__cell": F.expr(f"(unix_micros(`{on}`) - pmod(unix_micros(`{on}`), {size}L)) div {size}L")})
 
@@ -142,3 +149,39 @@ def interval_totals(intervals: DataFrame, points: DataFrame, by: Sequence[str],
     held, levels = _covered(intervals, points, by, start, end, at)
     sums = held.groupBy(*by, "__level", "__block").agg(F.count(F.lit(1)).alias("n"), F.min(start).alias("earliest"))
     return levels.join(sums, [*by, "__level", "__block"]).groupBy(*by, at).agg(F.sum("n").alias("n"), F.min("earliest").alias("earliest"))
+
+
+def daily_means(df: DataFrame, by: Sequence[str], on: str, col: str = "v") -> DataFrame:
+    """(by..., day, n, mean): a series without gaps from values seen at irregular times.
+
+    A value holds until the next one of its group, the last one until the end of its UTC day.  The mean
+    weighs each value with the time it held within the day, in exact integers; a group's first day starts
+    with its first value.  ``n`` is the number of values seen that day, 0 on days filled in.  ``df`` holds
+    one row for each group and time; rows without a time or value are left out.
+
+    Neighbours in time are only sought within cells, a day or less.  What is left of a cell, the sum up
+    to its last value and that value, is one row.
+    """
+    def cell_of(t: str, size: int) -> Column:
+        return F.expr(f"({t} - pmod({t}, {size}L)) div {size}L")
+
+    points = df.select(*by, F.unix_micros(on).alias("__t"), F.col(col).cast("decimal(19,0)").alias("__v")).dropna(subset=["__t", "__v"])
+    size = DAY_MICROS // _cells(points.withColumn("__day", cell_of("__t", DAY_MICROS)), [*by, "__day"], "__v", DAY_MICROS)
+    placed = points.withColumn("__cell", cell_of("__t", size))
+    after = F.lead("__t").over(Window.partitionBy(*by, "__cell").orderBy("__t"))
+    cells = placed.withColumn("__held", (after - F.col("__t")).cast("decimal(12,0)")).groupBy(*by, "__cell").agg(
+        F.count(F.lit(1)).alias("__n"), F.min("__t").alias("__first"), F.max("__t").alias("__last"), F.max_by("__v", "__t").alias("__v"),
+        F.coalesce(F.sum((F.col("__v") * F.col("__held")).cast(EXACT_SUM_TYPE)), F.lit(0)).cast(EXACT_SUM_TYPE).alias("__sum"))
+
+    in_order = Window.partitionBy(*by).orderBy("__cell")
+    until = F.coalesce(F.lead("__first").over(in_order), (cell_of("__last", DAY_MICROS) + 1) * DAY_MICROS)
+    start = F.when(F.lag("__first").over(in_order).isNull(), F.col("__first"))
+    spans = cells.select("*", until.alias("__until"), start.alias("__start"), cell_of("__last", DAY_MICROS).alias("__own"))
+    days = spans.withColumn("__day", F.explode(F.sequence("__own", cell_of("(__until - 1)", DAY_MICROS))))
+    begin, own = F.col("__day") * DAY_MICROS, F.col("__day") == F.col("__own")
+    held = (F.least("__until", begin + DAY_MICROS) - F.greatest("__last", begin)).cast("decimal(12,0)")
+    totals = days.groupBy(*by, "__day").agg(
+        F.sum(F.when(own, F.col("__n")).otherwise(0)).alias("n"), F.min(F.when(own, F.col("__start"))).alias("__start"),
+        F.sum((F.col("__v") * held).cast(EXACT_SUM_TYPE) + F.when(own, F.col("__sum")).otherwise(0)).cast(EXACT_SUM_TYPE).alias("__sum"))
+    totals = totals.withColumn("__length", F.coalesce(begin + DAY_MICROS - F.col("__start"), F.lit(DAY_MICROS)))
+    return totals.select(*by, F.date_from_unix_date(F.col("__day").cast("int")).alias("day"), "n", exact_mean("__sum", "__length").alias("mean"))

@@ -14,6 +14,7 @@ from blockwise.operators.ranking import group_count, hash_groups
 from blockwise.plans.sql import exact_mean as duck_mean
 from blockwise.session import freeze, table, work_path
 from blockwise.sources import sinks
+from blockwise.streaming.changes import upsert_rows
 
 READINGS_COLUMNS = ["reading_id", "dataset", "v", "observed_at", "loaded_at"]
 TOP_K = 10
@@ -506,6 +507,18 @@ def clean_readings(spark: SparkSession, folder: str) -> DataFrame:
     return clean_readings_job(spark, f"{folder.rstrip('/')}/readings.parquet", f"{base}/clean", f"{base}/outliers")
 
 
+def twin_datasets_job(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Publish, for each dataset of the readings in ``source``, the one whose values are distributed most
+    alike: feeds that may measure the same thing, or arrive under two names."""
+    unique = spark.read.parquet(source).select("reading_id", "dataset", "v").dropDuplicates(["reading_id"])
+    return upsert_rows(distributions.nearest_distributions(unique, "dataset"), output, ["dataset"])
+
+
+def twin_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dataset's twin and the gap between the two."""
+    return twin_datasets_job(spark, f"{folder.rstrip('/')}/readings.parquet", work_path(spark, "twin-datasets"))
+
+
 def distinct_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of the distinct values per dataset and day, month and overall, and in total, from
     sketches that are stored by day."""

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from blockwise.functions.numeric import exact_mean
 from blockwise.operators import timelines
 from blockwise.plans.sql import exact_mean as duck_mean
-from blockwise.session import freeze, table
+from blockwise.session import freeze, table, work_path
+from blockwise.sources.sinks import write_ordered
 
 LOAD_DATASET = "grid-load"
-DAY_MICROS = 86_400_000_000
 
 LOAD_AT_READING_SQL = f"""
 WITH r AS (SELECT DISTINCT ON (reading_id) reading_id, dataset, observed_at, v FROM readings),
@@ -47,7 +47,7 @@ SELECT reading_id, dataset, v, n_before, max_before, {duck_mean("s", "n_before")
 def day_before_reading(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading with the largest value and exact mean of its dataset in the 24 hours before it."""
     readings = freeze(unique_readings(spark, folder).select("reading_id", "dataset", "observed_at", "v"))
-    framed = timelines.with_time_before(readings, ["dataset"], "observed_at", DAY_MICROS)
+    framed = timelines.with_time_before(readings, ["dataset"], "observed_at", timelines.DAY_MICROS)
     return framed.select("reading_id", "dataset", "v", "n_before", "max_before", exact_mean("sum_before", "n_before").alias("mean_before"))
 
 
@@ -67,3 +67,33 @@ def in_transit_at_landing(spark: SparkSession, folder: str) -> DataFrame:
     found = timelines.interval_totals(under_way, landings, ["dataset"], "observed_at", "loaded_at", "landed_at")
     return landings.join(found, ["dataset", "landed_at"], "left").select(
         "path", "landed_at", "dataset", F.coalesce("n", F.lit(0)).cast("long").alias("n_in_transit"), F.col("earliest").alias("oldest_observed_at"))
+
+
+DAILY_SERIES_SQL = f"""
+WITH p AS (SELECT DISTINCT ON (dataset, observed_at) dataset, observed_at AS t, v FROM readings WHERE v IS NOT NULL
+           ORDER BY dataset, observed_at, reading_id DESC),
+h AS (SELECT *, min(t) OVER (PARTITION BY dataset) AS t0,
+             coalesce(lead(t) OVER (PARTITION BY dataset ORDER BY t), date_trunc('day', t) + INTERVAL 1 DAY) AS u FROM p),
+d AS (SELECT *, unnest(generate_series(date_trunc('day', t), date_trunc('day', u - INTERVAL 1 MICROSECOND), INTERVAL 1 DAY)) AS day FROM h),
+s AS (SELECT dataset, day, count(*) FILTER (date_trunc('day', t) = day) AS n,
+             sum(CAST(v AS HUGEINT) * (epoch_us(least(u, day + INTERVAL 1 DAY)) - epoch_us(greatest(t, day)))) AS total,
+             epoch_us(day + INTERVAL 1 DAY) - epoch_us(greatest(day, any_value(t0))) AS length
+      FROM d GROUP BY dataset, day)
+SELECT dataset, CAST(day AS DATE) AS day, n, {duck_mean("total", "length")} AS mean FROM s
+"""
+
+
+def daily_series_job(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Publish the readings of ``source`` as one time-weighted mean for each dataset and day, in that order.
+
+    Of readings at the same time the one with the greatest id counts."""
+    readings = spark.read.parquet(source).where(F.col("v").isNotNull())
+    points = readings.groupBy("dataset", "observed_at").agg(F.max_by("v", "reading_id").alias("v"))
+    series = freeze(timelines.daily_means(freeze(points), ["dataset"], "observed_at"))
+    write_ordered(series, ["dataset", "day"], output)
+    return spark.read.schema(series.schema).parquet(output)
+
+
+def daily_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dataset's daily series."""
+    return daily_series_job(spark, f"{folder.rstrip('/')}/readings.parquet", work_path(spark, "daily-series"))

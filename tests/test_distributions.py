@@ -1,6 +1,11 @@
 """Link ranks, products of columns, outliers and drift against brute force on small rows."""
 
+import random
+from fractions import Fraction
+
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from blockwise.operators import distributions, linalg, link_rank
 from blockwise.plans.readings import clean_readings_job
@@ -71,3 +76,27 @@ def test_clean_and_outliers_hold_every_reading_once(spark, tmp_path):
     clean = spark.read.parquet(f"{tmp_path}/clean")
     assert clean.columns == ["reading_id", "dataset", "v"]
     assert sorted(r[0] for r in clean.collect()) == [1, 2, 3, 5, 6, 7, 8, 9]
+
+
+@pytest.mark.parametrize("at_once", [2, 8])
+def test_nearest_distributions_equal_exact_areas(spark, monkeypatch, at_once):
+    monkeypatch.setattr(distributions, "GROUPS_AT_ONCE", at_once)
+    rng = random.Random(5)
+    held = {"a": [3], "b": [10], "c": [3, 3, 3], None: [-2 ** 63, 2 ** 63 - 1], "d": [rng.randrange(50) for _ in range(70)], "e": [2 ** 62] * 2 + [5]}
+    held["f"] = held["d"] * 3 + [7]
+    rows = [(g, v) for g, values in held.items() for v in [*values, None]] + [("empty", None)]
+    rng.shuffle(rows)
+
+    def area(x, y):
+        edges = sorted({*x, *y})
+        return sum((q - p) * abs(Fraction(sum(v <= p for v in x), len(x)) - Fraction(sum(v <= p for v in y), len(y))) for p, q in zip(edges, edges[1:]))
+
+    got = distributions.nearest_distributions(spark.createDataFrame(rows, "g string, v long").repartition(5), "g").collect()
+    assert len(got) == len(held)
+    for g, twin, gap in got:
+        least = min(area(held[g], held[h]) for h in held if h != g)
+        # Gaps are doubles, so of two that differ in the 17th digit either may be found.
+        assert gap == pytest.approx(float(least), rel=1e-12) == float(area(held[g], held[twin]))
+    alone = distributions.nearest_distributions(spark.createDataFrame([("a", 1), ("a", 2)], "g string, v long"), "g")
+    assert alone.collect() == [("a", None, None)]
+    assert distributions.nearest_distributions(alone.select("g", F.lit(None).cast("long").alias("v")), "g").collect() == []

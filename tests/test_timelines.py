@@ -82,3 +82,21 @@ def test_intervals_hold_each_moment_once(spark, many_partitions):
 @pytest.mark.parametrize("name", ["load_at_reading", "day_before_reading", "in_transit_at_landing"])
 def test_query_matches_sql(spark, sf001, name):
     assert_same(getattr(plans, name)(spark, sf001), sf001, getattr(plans, f"{name.upper()}_SQL"))
+
+
+def test_daily_means_fill_days_and_keep_large_sums(spark, monkeypatch):
+    day, hour = 1440, 60
+    rows = [("a", 18 * hour, 8), ("a", 21 * hour, 4), ("a", 3 * day + 12 * hour, 10), ("a", 4 * day, None),
+            ("b", -day, 2 ** 62), ("b", -day + 12 * hour, -2 ** 62 + 2), (None, 0, 7), ("c", None, 1)]
+    df = spark.createDataFrame([(g, moment(t), v) for g, t, v in rows], "g string, at timestamp, v long")
+    want = {("a", 0): (2, 6.0), ("a", 1): (0, 4.0), ("a", 2): (0, 4.0), ("a", 3): (1, 7.0), ("b", -1): (2, 1.0), (None, 0): (1, 7.0)}
+    for size in (1_000_000, 1):
+        monkeypatch.setattr(timelines, "ROWS_PER_CELL", size)
+        got = timelines.daily_means(df, ["g"], "at").collect()
+        assert {(r.g, (r.day - T0.date()).days): (r.n, r["mean"]) for r in got} == want and len(got) == len(want)
+
+
+@pytest.mark.parametrize("size", [1_000_000, 9])
+def test_daily_series_equals_sql(spark, sf001, monkeypatch, size):
+    monkeypatch.setattr(timelines, "ROWS_PER_CELL", size)
+    assert_same(plans.daily_series(spark, sf001), sf001, plans.DAILY_SERIES_SQL)
