@@ -16,6 +16,8 @@ from blockwise.llm.rows import add_columns, bounded_sample
 
 # Labelled documents that the model is fitted on, at most.
 TRAIN_ROWS = 6000
+# Passages of one document that the model is fitted on, at most, evenly spread over it; all are scored.
+TRAIN_PASSAGES = 256
 PASSAGE_WORDS = 50
 HIDDEN, STEPS = 12, 250
 
@@ -25,12 +27,21 @@ _KIND = np.zeros(256, np.int64)
 for _k, _chars in enumerate(_KINDS):
     _KIND[list(_chars.encode())] = _k + 1
 _KIND[128:] = len(_KINDS) + 1
-WIDTH = len(_KINDS) + 2 + 3
+# Letter pairs are dealt into so many groups, by a fixed rule; pairs with another character into none.
+PAIRS = 64
+_LETTER = np.zeros(256, np.int64)
+for _k, _letter in enumerate(b"abcdefghijklmnopqrstuvwxyz"):
+    _LETTER[[_letter, _letter - 32]] = _k + 1
+_LETTER[128:] = np.arange(27, 155)
+_PAIR = (_LETTER[:, None] * 2_654_435_761 + _LETTER * 40_503 >> 7) % PAIRS + 1
+_PAIR = np.where((_LETTER[:, None] > 0) & (_LETTER > 0), _PAIR, 0)
+WIDTH = len(_KINDS) + 2 + PAIRS + 3
 
 
 def encode_passages(text: str | None) -> np.ndarray:
-    """One row per passage: the share of each kind of character, the share of different words, the
-    mean word length and the log of the number of words.  A text without words is one passage of
+    """One row per passage: the share of each kind of character and of each group of letter pairs, which
+    follow the words and the language; the share of different words, the mean word length and the log of
+    the number of words.  A text without words is one passage of
     zeros."""
     words = (text or "").encode("utf-8", "surrogatepass").split()
     if not words:
@@ -39,11 +50,21 @@ def encode_passages(text: str | None) -> np.ndarray:
     parts = [words[k:k + PASSAGE_WORDS] for k in starts]
     n = np.array([len(p) for p in parts])
     size = np.add.reduceat(np.fromiter(map(len, words), np.int64, len(words)) + 1, list(starts))
-    kind = _KIND[np.frombuffer(b" ".join(words) + b" ", np.uint8)]
-    kinds = len(_KINDS) + 2
-    count = np.bincount(np.repeat(np.arange(len(n)), size) * kinds + kind, minlength=len(n) * kinds).reshape(-1, kinds)
+    chars = np.frombuffer(b" ".join(words) + b" ", np.uint8)
+    passage = np.repeat(np.arange(len(n)), size)
+
+    def shares(found: np.ndarray, kinds: int) -> np.ndarray:
+        count = np.bincount(passage[:len(found)] * kinds + found, minlength=len(n) * kinds)
+        return count.reshape(-1, kinds) / size[:, None]
+
     distinct = np.array([len(set(p)) for p in parts]) / n
-    return np.column_stack([count / size[:, None], distinct, size / n / 10, np.log(n)]).astype(np.float32)
+    pairs = shares(_PAIR[chars[:-1], chars[1:]], PAIRS + 1)[:, 1:]
+    return np.column_stack([shares(_KIND[chars], len(_KINDS) + 2), pairs, distinct, size / n / 10, np.log(n)]).astype(np.float32)
+
+
+def _encode_for_fit(text: str) -> np.ndarray:
+    passages = encode_passages(text)
+    return passages[np.linspace(0, len(passages) - 1, min(len(passages), TRAIN_PASSAGES)).astype(int)]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -105,7 +126,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """``docs`` with ``score``, the probability that a text's label is 1.
 
     The model learns from at most ``TRAIN_ROWS`` rows of ``labels`` (id, label) that satisfy
-    ``train_where`` and have a text in ``docs``; of rows that share an id, one text counts.
+    ``train_where`` and have a text in ``docs``, and from ``TRAIN_PASSAGES`` passages of each; of rows that
+    share an id, one text counts.
     Null labels and texts are left out of the fit; without any label every text scores 0.5.  Null and empty texts are scored as one empty passage.
     Repeated rows score alike; a column named ``score`` is replaced.
     """
@@ -117,7 +139,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     # One text for each id and label: an id repeated in very many rows must not break the bound.
     rows = rows.groupBy("key", "label").agg(F.min(F.col(text_col)).alias("text"))
     encoded = add_columns(rows,
-                          lambda texts: [pa.array([encode_passages(t).tobytes() for t in texts], pa.binary())], ["text"], [("passages", "binary")])
+                          lambda texts: [pa.array([_encode_for_fit(t).tobytes() for t in texts], pa.binary())], ["text"], [("passages", "binary")])
     got = encoded.select("key", "label", "passages").orderBy("key", "passages").toPandas()
     model = AttentionModel()
     if len(got):

@@ -1,6 +1,8 @@
 """Toxic documents by a classifier chain.
 
-The chain predicts toxicity categories one after another.  Each link is a linear model over the
+The chain predicts toxicity categories one after another: first the kinds of abuse, which are found in
+the texts labelled toxic as groups of features that occur together, in whatever language, and last the
+label itself.  Each link is a linear model over the
 words, beginnings and endings of words in a text, and over the probabilities that the links before
 it gave.  While training, those probabilities come from models that did not see the row
 (out-of-fold), so later links learn from predictions as good as they will get.
@@ -11,7 +13,7 @@ from __future__ import annotations
 import math
 import operator
 import re
-from collections.abc import Mapping, Sequence, Set
+from collections.abc import Set
 from dataclasses import dataclass
 from itertools import chain as joined
 
@@ -23,17 +25,13 @@ from blockwise.llm.rows import add_columns, bounded_sample, written
 
 # Labelled rows that the chain is fitted on, at most.
 TRAIN_ROWS = 12_000
-# Features per category, the ones most associated with it, and the least number of texts with one.
+# Features, the ones most associated with the label, and the least number of texts with one.
 FEATURES, LEAST_TEXTS = 300, 4
 FOLDS = 4
 # Words that a worker remembers, and how long they may be; others are looked up anew.
 WORDS_KEPT, LONGEST_KEPT = 1 << 18, 64
-# Words that tell what kind of abuse a text labelled toxic holds.  The last link predicts the
-# label itself and so also learns abuse outside these lists.
-CATEGORIES = {
-    "insult": ["clown", "idiot", "loser", "moron", "stupid"],
-    "contempt": ["disgusting", "pathetic", "scum", "trash", "worthless"],
-}
+# Kinds of abuse that are told apart.
+KINDS = 3
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -116,63 +114,80 @@ def _apply_linear(x: np.ndarray, w: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x @ w[:-1] + w[-1], -30, 30)))
 
 
-def fit_chain(labelled: DataFrame, text_col: str, label_col: str, id_col: str = "doc_id",
-              categories: Mapping[str, Sequence[str]] = CATEGORIES) -> Chain:
+def find_kinds(x: np.ndarray, kinds: int, starts: int = 8, steps: int = 30) -> np.ndarray:
+    """The kind of each row of a 0/1 table of features, 0 for the most frequent one: k-means by the angle
+    between rows, in which rare features count more, best of several starts.  -1 for rows without any."""
+    some = x.any(axis=1)
+    rows = x[some] * np.log1p(len(x) / np.maximum(x.sum(axis=0), 1))
+    found = np.full(len(x), -1)
+    if not len(rows):
+        return found
+    rows = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    rng, best = np.random.default_rng(0), (-1.0, None)
+    for _ in range(starts):
+        centres = rows[rng.choice(len(rows), 1)]
+        while len(centres) < kinds:  # further ones far from those there are
+            far = np.maximum(1 - (rows @ centres.T).max(axis=1), 1e-9)
+            centres = np.vstack([centres, rows[rng.choice(len(rows), 1, p=far / far.sum())]])
+        for _ in range(steps):
+            own = (rows @ centres.T).argmax(axis=1)
+            sums = np.array([rows[own == k].sum(axis=0) for k in range(kinds)])
+            centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+        near = rows @ centres.T
+        best = max(best, (float(near.max(axis=1).sum()), near.argmax(axis=1)), key=lambda b: b[0])
+    order = np.argsort(-np.bincount(best[1], minlength=kinds), kind="stable")
+    found[some] = np.argsort(order)[best[1]]
+    return found
+
+
+def fit_chain(labelled: DataFrame, text_col: str, label_col: str, id_col: str = "doc_id", kinds: int = KINDS) -> Chain:
     """Fit the chain on a bounded table of labelled texts.
 
-    A text has a category if it is labelled toxic and holds one of the category's words.  The
-    features are chosen by a chi-square test that Spark computes; only the chosen ones' presence
+    The features are chosen by a chi-square test that Spark computes; only the chosen ones' presence
     in each row comes to the driver.  Without a labelled row, or with one label only, the chain
     gives every text the share of toxic rows (0 without any).
     """
-    names = [*categories, "toxic"]
+    names = [*(f"kind_{k + 1}" for k in range(kinds)), "toxic"]
     base = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
     base = base.where("toxic is not null and text is not null")
     rows = add_columns(base, lambda texts: [[sorted(text_features(t)) for t in texts]], ["text"], [("features", "array<string>")])
-    for name, words in categories.items():
-        rows = rows.withColumn(name, (F.col("toxic") * F.arrays_overlap("features", F.array(*map(F.lit, words))).cast("int")))
-    rows = written(rows.select("id", "features", *names), "toxicity-rows")
-    totals = rows.agg(F.count("*").alias("n"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names]).first()
-    n = totals["n"]
-    if not n or totals["toxic"] in (0, n):
-        rate = totals["toxic"] / n if n else 0.0
+    rows = written(rows.select("id", "features", "toxic"), "toxicity-rows")
+    n, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    if not n or toxic in (0, n):
+        rate = toxic / n if n else 0.0
         constant = float(np.log(max(rate, 1e-9) / max(1 - rate, 1e-9)))
         return Chain(names, [{} for _ in names], [[0.0] * k for k in range(len(names))], [constant] * len(names))
-    counts = rows.select(F.explode("features").alias("f"), *names).groupBy("f").agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in names])
-    counts = written(counts.where(F.col("n") >= LEAST_TEXTS), "toxicity-counts")
-    chosen: list[set[str]] = []
-    for c in names:
-        gap = F.col(c) * n - F.col("n") * totals[c]
-        chi = gap * gap / (F.col("n") * (n - F.col("n") + 1.0))
-        chosen.append({r.f for r in counts.orderBy(chi.desc(), "f").limit(FEATURES).collect()} if totals[c] else set())
-    every = sorted(set().union(*chosen))
-    index = {f: k for k, f in enumerate(every)}
+    counts = rows.select(F.explode("features").alias("f"), "toxic").groupBy("f").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
+    gap = F.col("toxic") * n - F.col("n") * toxic
+    chi = gap * gap / (F.col("n") * (n - F.col("n") + 1.0))
+    chosen = sorted(counts.where(F.col("n") >= LEAST_TEXTS).select("f", (gap > 0).alias("abusive"), chi.alias("chi"))
+                    .orderBy(F.desc("chi"), "f").limit(FEATURES).collect())
+    index = {r.f: k for k, r in enumerate(chosen)}
     place = add_columns(rows, lambda lists: [[[index[f] for f in own if f in index] for own in lists]], ["features"], [("features", "array<int>")])
     got = place.toPandas().sort_values(["id", "toxic"], ignore_index=True)
-    x = np.zeros((len(got), len(every)), np.float32)
+    x = np.zeros((len(got), len(chosen)), np.float32)
     for k, own in enumerate(got["features"]):
         x[k, own] = 1
+    label = got["toxic"].to_numpy()
+    kind = np.full(len(got), -1)
+    kind[label == 1] = find_kinds(x[label == 1][:, [r.abusive for r in chosen]], kinds)
     fold = np.arange(len(got)) % FOLDS
-    earlier = np.zeros((len(got), 0), np.float32)
     weights, before, constant = [], [], []
-    for c, own in zip(names, chosen):
-        at = np.array(sorted(index[f] for f in own), dtype=int)
-        y = got[c].to_numpy(np.float32)
-        full = np.hstack([x[:, at], earlier])
-        w = _fit_linear(full, y)
-        weights.append({every[f]: float(v) for f, v in zip(at, w)})
-        before.append(w[len(at):-1].tolist())
+    for y in [*((kind == k).astype(np.float32) for k in range(kinds)), label.astype(np.float32)]:
+        w = _fit_linear(x, y)
+        weights.append({r.f: float(v) for r, v in zip(chosen, w)})
+        before.append(w[len(chosen):-1].tolist())
         constant.append(float(w[-1]))
         unseen = np.zeros(len(y), np.float32)
         for k in range(FOLDS):
-            unseen[fold == k] = _apply_linear(full[fold == k], _fit_linear(full[fold != k], y[fold != k]))
-        earlier = np.hstack([earlier, unseen[:, None]])
+            unseen[fold == k] = _apply_linear(x[fold == k], _fit_linear(x[fold != k], y[fold != k]))
+        x = np.hstack([x, unseen[:, None]])
     return Chain(names, weights, before, constant)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, labelled_docs: DataFrame | None = None, id_col: str = "doc_id",
                    text_col: str = "text", label_col: str = "toxic", threshold: float = 0.5) -> DataFrame:
-    """``docs`` with ``toxicity`` (a probability per category) and ``is_toxic`` (the last one is
+    """``docs`` with ``toxicity`` (a probability per kind of abuse, and of the label) and ``is_toxic`` (the last one is
     over ``threshold``).
 
     The chain learns from at most ``TRAIN_ROWS`` rows of ``labels``, joined to the texts of

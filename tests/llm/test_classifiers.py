@@ -61,6 +61,19 @@ def test_one_bad_passage_lowers_the_score():
     assert (score[:20] > 0.7).all() and (score[20:40] < 0.3).all() and score[40] == score[41]
 
 
+def test_gibberish_scores_below_prose():
+    """Both kinds of text have words of the same lengths and as many different ones."""
+    rng = random.Random(12)
+    syllables = ["ba", "ne", "ti", "lo", "sa", "re", "mi", "du"]
+    words = ["".join(rng.choices(syllables, k=rng.randrange(1, 5))) for _ in range(400)]
+    other = str.maketrans("abdeilmnorstu", "xqvkzwpjcfghy")
+    text = lambda: " ".join(rng.choices(words, k=120))
+    encode = quality_classifier.encode_passages
+    model = quality_classifier.AttentionModel().fit([encode(text() if k % 2 else text().translate(other)) for k in range(200)], np.arange(200) % 2.0)
+    score = model.score([text() for _ in range(20)] + [text().translate(other) for _ in range(20)])
+    assert score[:20].min() > 0.9 and score[20:].max() < 0.1
+
+
 def test_quality_and_toxicity_of_odd_tables(spark):
     df = spark.createDataFrame([(1, "a b", "x", "y"), (1, "a b", "x", "y"), (2, None, "x", "y"), (None, "", "x", "y")], ODD)
     none = spark.createDataFrame([(1, None, None), (None, 1, 1)], "doc_id long, quality int, toxic int")
@@ -69,15 +82,19 @@ def test_quality_and_toxicity_of_odd_tables(spark):
     assert quality_classifier.score_quality(df.limit(0), none).count() == toxicity.score_toxicity(df.limit(0), none).count() == 0
 
 
-def test_chain_finds_words_of_abuse(spark):
-    """The words of abuse are made up for this test, but for one from the category lists."""
+def test_chain_finds_abuse_and_its_kinds(spark):
+    """The words of abuse are made up for this test: three kinds, each with words of its own."""
     rng = random.Random(7)
-    texts = [plain(rng) + (rng.choice([" zzidiotic", " zzidioten", " trash"]) if k % 5 == 0 else "") for k in range(300)]
+    abuse = [["zzidiotic", "zzidioten", "zzfool"], ["qqtrash", "qqscum", "qqdirt"], ["жжвон", "жжпрочь", "жжуйди"]]
+    made = [rng.randrange(3) if k % 5 == 0 else None for k in range(600)]
+    texts = [plain(rng) + ("" if m is None else " " + " ".join(rng.sample(abuse[m], 2))) for m in made]
     df = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
     labels = df.selectExpr("doc_id", "cast(doc_id % 5 = 0 as int) as toxic").where("doc_id % 3 > 0")
-    found = toxicity.score_toxicity(df, labels).collect()
+    found = sorted(toxicity.score_toxicity(df, labels).collect())
     assert [r.is_toxic for r in found] == [r.doc_id % 5 == 0 for r in found]
-    assert all((r.toxicity.contempt > 0.5) == ("trash" in r.text) for r in found)
+    kinds = [tuple(k for k, p in enumerate(r.toxicity[:-1]) if p > 0.5) for r in found]
+    assert all(len(k) == (m is not None) for k, m in zip(kinds, made))
+    assert len({(k, m) for k, m in zip(kinds, made) if k}) == 3
 
 
 def test_forward_backward_equals_all_paths():
