@@ -19,6 +19,9 @@ from blockwise.session import freeze, small_side
 
 # Products between two checkpoints.
 STEPS_PER_CHECK = 8
+# Parts into which the links of one node are dealt, so that Spark can also split those of a node with
+# very many: a table summed by the very keys of a join would keep them together.
+LINK_PARTS = 4
 
 
 class NotConvergedError(ArithmeticError):
@@ -35,10 +38,12 @@ def link_rank(cells: DataFrame, damping: float = 0.85, error: float = 1e-5) -> D
     nodes = freeze(links.select("matrix", F.explode(F.array("node", "to")).alias("node")).distinct())
     out = links.groupBy("matrix", "node").agg(F.count(F.lit(1)).alias("out"))
     # A node's row to itself carries its total over to the next step.
-    steps = links.join(out, ["matrix", "node"]).select(
+    steps = links.join(small_side(out), ["matrix", "node"]).select(
         "matrix", "node", "to", F.lit(0.0).alias("keep"), (F.lit(damping) / F.col("out")).alias("hand_on"))
     steps = freeze(steps.unionByName(nodes.select(
         "matrix", "node", F.col("node").alias("to"), F.lit(1.0).alias("keep"), F.lit(0.0).alias("hand_on"))))
+    steps = steps.withColumn("part", F.pmod(F.xxhash64("to"), F.lit(LINK_PARTS)).cast("int"))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(LINK_PARTS - 1))).alias("part")
 
     state = nodes.select("matrix", "node", F.lit(1.0).alias("total"), F.lit(1.0).alias("term"))
     # The terms of n nodes add up to no more than n * d^k after k steps.
@@ -46,7 +51,7 @@ def link_rank(cells: DataFrame, damping: float = 0.85, error: float = 1e-5) -> D
     for _ in range(math.ceil(enough / STEPS_PER_CHECK) + 1):
         for _ in range(STEPS_PER_CHECK):
             passed = F.col("hand_on") * F.col("term")
-            state = steps.join(state, ["matrix", "node"]).groupBy("matrix", F.col("to").alias("node")).agg(
+            state = steps.join(state.select("*", parts), ["matrix", "node", "part"]).groupBy("matrix", F.col("to").alias("node")).agg(
                 F.sum(F.col("keep") * F.col("total") + passed).alias("total"), F.sum(passed).alias("term"))
         state = freeze(state)
         largest = state.agg(F.max("term")).first()[0]
