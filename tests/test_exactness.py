@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from blockwise.functions.numeric import exact_mean
 from blockwise.operators import aggregates, distances
 from blockwise.plans import jobs, landing
-from blockwise.session import range_partitions, work_path
+from blockwise.session import freeze, range_partitions, work_path
 from blockwise.streaming import aggregates as streams
 
 
@@ -84,6 +84,13 @@ def test_file_numbers_keep_five_digits(spark):
     assert range_partitions(huge) <= 99_999
 
 
+def test_partitions_follow_the_input_of_a_join(spark):
+    rows = spark.range(10 ** 6)
+    both = rows.join(rows.withColumnRenamed("id", "of"), F.col("id") == F.col("of"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert range_partitions(both) == range_partitions(freeze(both.limit(1000))) == parts
+
+
 def test_stream_passes_late_readings_on_once(spark):
     base, day = work_path(spark, "stream"), dt.datetime(2026, 1, 9)
     schema = "reading_id long, dataset string, v long, observed_at timestamp, loaded_at timestamp"
