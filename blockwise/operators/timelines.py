@@ -119,10 +119,12 @@ def _covered(intervals: DataFrame, points: DataFrame, by: Sequence[str], start:
     """
     moments = rank_rows(points.select(*by, at).dropna().distinct(), [at], by, "__rank")
     moments = freeze(moments)
-    ends = moments.withColumn("__n", F.col("__rank") + 1)
-    reached = latest_before(intervals.withColumn("__t", F.col(start)), ends.withColumnRenamed(at, "__t"), "__t", ["__n"], by, strict=True).withColumnRenamed("__n", "__a")
-    reached = latest_before(reached.withColumn("__t", F.col(end)), ends.withColumnRenamed(at, "__t"), "__t", ["__n"], by, strict=True).withColumnRenamed("__n", "__b")
-    held = reached.drop("__t").withColumn("__a", F.coalesce("__a", F.lit(0))).where("__a < __b")
+    ends = moments.select(*by, F.col(at).alias("__t"), F.col(at).alias("__last"), (F.col("__rank") + 1).alias("__n"))
+    # Most intervals of a long table may hold no moment: these go before their starts are placed.
+    reached = latest_before(intervals.withColumn("__t", F.col(end)), ends, "__t", ["__n", "__last"], by, strict=True).withColumnRenamed("__n", "__b")
+    reached = freeze(reached.where(F.col("__last") >= F.col(start)).drop("__last"))
+    reached = latest_before(reached.withColumn("__t", F.col(start)), ends, "__t", ["__n"], by, strict=True).withColumnRenamed("__n", "__a")
+    held = reached.drop("__t").withColumn("__a", F.coalesce("__a", F.lit(0)))
     # At each length, the first block if its number is odd and the last one if its is even.
     blocks = F.expr("""flatten(transform(sequence(0, cast(log2(__b - __a) as int) + 1), l -> array(
         struct(l AS __level, shiftright(__a + shiftleft(1L, l) - 1, l) AS __block, shiftright(__a + shiftleft(1L, l) - 1, l) % 2 = 1 AS __odd),

@@ -79,6 +79,21 @@ def test_intervals_hold_each_moment_once(spark, many_partitions):
     assert totals == expected
 
 
+def test_only_intervals_that_hold_a_moment_are_placed_twice(spark, monkeypatch):
+    placed, latest_before = [], timelines.latest_before
+
+    def counted(df, *args, **named):
+        placed.append(df.count())
+        return latest_before(df, *args, **named)
+
+    monkeypatch.setattr(timelines, "latest_before", counted)
+    intervals = spark.createDataFrame([("a", moment(t), moment(t + 1)) for t in range(100)] + [("a", moment(5), moment(5))], "g string, s timestamp, e timestamp")
+    moments = spark.createDataFrame([("a", moment(7)), ("a", moment(50))], "g string, at timestamp")
+    got = timelines.interval_totals(intervals, moments, ["g"], "s", "e", "at").collect()
+    assert sorted(map(tuple, got)) == [("a", moment(t), 1, moment(t)) for t in (7, 50)]
+    assert placed == [101, 2]
+
+
 @pytest.mark.parametrize("name", ["load_at_reading", "day_before_reading", "in_transit_at_landing"])
 def test_query_matches_sql(spark, sf001, name):
     assert_same(getattr(plans, name)(spark, sf001), sf001, getattr(plans, f"{name.upper()}_SQL"))
