@@ -66,6 +66,15 @@ def test_running_totals_of_a_group_in_several_partitions(spark, monkeypatch):
     assert got == [("a", v, v + 1) for v in range(900)] + [("b", v, v - 899) for v in range(900, 1000)]
 
 
+def test_drift_is_sorted_in_as_many_partitions_as_its_input_needs(spark, monkeypatch):
+    sizes, range_partitions = [], distributions.range_partitions
+    monkeypatch.setattr(distributions, "range_partitions", lambda df: sizes.append(range_partitions(df)) or sizes[-1])
+    rows = spark.range(300_000).selectExpr("concat('g', id % 3000) AS g", "id % 2 AS p", "id AS v")
+    got = distributions.drift(rows, ["g"], "p").collect()
+    assert len(got) == 3000 and {(r["n"], r["drift"]) for r in got} == {(100, None)}
+    assert sizes == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
+
+
 def test_clean_and_outliers_hold_every_reading_once(spark, tmp_path):
     low, high = -2 ** 63, 2 ** 63 - 1
     rows = [(1, "a", 5), (1, "a", 5), (2, "a", 5), (3, "a", 5), (4, "a", 6), (5, "a", None),  # mad is 0
