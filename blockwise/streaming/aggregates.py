@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blockwise.functions.numeric import exact_mean, exact_sum
+from blockwise.session import range_partitions
 from blockwise.sources.sinks import path_exists
 from blockwise.streaming.changes import read_changes, write_changes
 
@@ -99,17 +100,18 @@ def store_unseen(batch: DataFrame, batch_id: int, output: str) -> DataFrame:
     """Add those readings of the batch to the table ``output`` that it does not hold yet, and return them
     as written.
 
-    Copies of a reading are identical, loaded_at included, so a batch only compares its rows with
-    stored ones of the same days of loaded_at.  Each batch writes a folder of its own; a batch that
-    runs again after a stop replaces that folder.
+    Copies of a reading are identical, loaded_at included, so a batch only reads those stored rows that lie
+    between its first and last day of loaded_at.  Each batch writes a folder of its own, in order of the day,
+    so that it adds few files for each; a batch that runs again after a stop replaces that folder.
     """
     spark = batch.sparkSession
     fresh = batch.select("reading_id", "dataset", "v", "observed_at", "loaded_at").dropDuplicates(["reading_id"])
     fresh = fresh.withColumn("loaded_day", F.to_date("loaded_at"))
     if path_exists(spark, output):
         stored = spark.read.schema("reading_id long, batch long, loaded_day date").parquet(output).where(F.col("batch") != batch_id)
-        days = fresh.select("loaded_day").distinct()
-        fresh = fresh.join(stored.join(days, "loaded_day", "left_semi"), "reading_id", "left_anti")
+        days = batch.agg(F.to_date(F.min("loaded_at")), F.to_date(F.max("loaded_at"))).first()
+        fresh = fresh.join(stored.where(F.col("loaded_day").between(*days)), "reading_id", "left_anti")
+    fresh = fresh.repartitionByRange(range_partitions(fresh), "loaded_day", "reading_id")
     fresh.write.mode("overwrite").partitionBy("loaded_day").parquet(f"{output}/batch={batch_id}")
     return spark.read.schema(fresh.schema).parquet(f"{output}/batch={batch_id}")
 
