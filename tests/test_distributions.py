@@ -38,6 +38,17 @@ def test_link_ranks_solve_the_linear_system(spark):
     assert all(abs(got[k] - want[k]) <= 1e-4 * want[k] for k in want)
 
 
+def test_link_ranks_of_well_linked_nodes_need_few_steps(spark, monkeypatch):
+    frozen, freeze = [], link_rank.freeze
+    monkeypatch.setattr(link_rank, "freeze", lambda df: frozen.append(df.columns) or freeze(df))
+    rng = np.random.default_rng(4)
+    links = {(int(i), int(j)) for i, j in rng.integers(0, 60, (900, 2))} | {(60 + k, k) for k in range(60)}  # the last 60 link to none
+    got = {r["node"]: r["rank"] for r in link_rank.link_rank(spark.createDataFrame([("m", i, j, 1) for i, j in links], CELLS)).collect()}
+    want = _solved(links)
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) <= 1e-4 * want[k] for k in want)
+    assert sum("term" in columns for columns in frozen) <= 4
+
+
 def test_link_ranks_of_an_empty_table(spark):
     assert link_rank.link_rank(spark.createDataFrame([], CELLS)).count() == 0
 
