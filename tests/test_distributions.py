@@ -120,3 +120,12 @@ def test_nearest_distributions_equal_exact_areas(spark, monkeypatch, at_once):
     alone = distributions.nearest_distributions(spark.createDataFrame([("a", 1), ("a", 2)], "g string, v long"), "g")
     assert alone.collect() == [("a", None, None)]
     assert distributions.nearest_distributions(alone.select("g", F.lit(None).cast("long").alias("v")), "g").collect() == []
+
+
+def test_only_distributions_that_may_be_nearest_are_compared_by_value(spark, monkeypatch):
+    compared, gaps = [], distributions._gaps
+    monkeypatch.setattr(distributions, "_gaps", lambda pairs, *rest: compared.append(pairs.count()) or gaps(pairs, *rest))
+    rows = [(g, g * g * 10 + k) for g in range(300) for k in range(5)]
+    got = distributions.nearest_distributions(spark.createDataFrame(rows, "g long, v long"), "g").collect()
+    assert {r["g"]: (r["twin"], r["gap"]) for r in got} == {g: (max(g - 1, 0) or int(g == 0), 10.0 * max(2 * g - 1, 1)) if g != 1 else (0, 10.0) for g in range(300)}
+    assert sum(compared) < 10 * 300  # of 44,850 pairs
