@@ -20,8 +20,9 @@ from blockwise.session import freeze, small_side
 
 # Row numbers that are generated together.
 ROWS_PER_CHUNK = 1 << 16
-# Cells of one matrix row that are paired with all others of the row in one step.
-CELLS_PER_BLOCK = 256
+# Cells of one matrix row that are sent together, and blocks of columns for each shuffle partition, when the
+# products of columns are formed.
+CELLS_PER_BLOCK, BLOCKS_PER_PARTITION = 4096, 4
 
 
 def canonical_cells(cells: DataFrame) -> DataFrame:
@@ -129,19 +130,26 @@ def gram(cells: DataFrame) -> DataFrame:
     """The transpose of every matrix times the matrix: (matrix, j1, j2, g) with j1 <= j2 for every
     two columns that share a row, g = sum over i of a[i, j1] * a[i, j2].
 
-    A row's cells meet in a join on the row.  One side of a long row is dealt into blocks and the
-    other side is copied to each, so its pairs are formed in many tasks.
+    The first columns are dealt into blocks.  A row's cells are sent once to each block that it has cells of, and
+    are paired and added up there: far less is moved than the pairs.  Cells of a long row go in several pieces.
     """
     a = freeze(canonical_cells(cells))
     long_rows = a.groupBy("matrix", "i").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > CELLS_PER_BLOCK)
-    blocks = small_side(long_rows.select("matrix", "i", F.expr(f"(__n - 1) div {CELLS_PER_BLOCK}").alias("__last")))
-    dealt = a.join(blocks, ["matrix", "i"], "left").withColumn("__last", F.coalesce("__last", F.lit(0).cast("long")))
-    left = dealt.select("matrix", "i", F.pmod(F.xxhash64("j"), F.col("__last") + 1).alias("__b"),
-                        F.col("j").alias("j1"), F.col("a").alias("__a1"))
-    right = dealt.select("matrix", "i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__last"))).alias("__b"),
-                         F.col("j").alias("j2"), F.col("a").alias("__a2"))
-    pairs = left.join(right, ["matrix", "i", "__b"]).where(F.col("j1") <= F.col("j2"))
-    return pairs.groupBy("matrix", "j1", "j2").agg(F.sum(F.col("__a1") * F.col("__a2")).alias("g"))
+    pieces = small_side(long_rows.select("matrix", "i", F.expr(f"__n div {CELLS_PER_BLOCK} + 1").alias("__pieces")))
+    piece = F.pmod(F.xxhash64("j"), F.coalesce("__pieces", F.lit(1).cast("long"))).alias("__piece")
+    listed = F.collect_list(F.struct("j", "a"))
+    right = a.join(pieces, ["matrix", "i"], "left").groupBy("matrix", "i", piece).agg(listed.alias("__right"))
+    blocks = BLOCKS_PER_PARTITION * int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = a.groupBy("matrix", "i", F.pmod(F.xxhash64("j"), F.lit(blocks)).alias("__block")).agg(listed.alias("__left"), F.min("j").alias("__least"))
+    later = F.filter("__right", lambda cell: cell["j"] >= F.col("__least"))
+    sent = left.join(right, ["matrix", "i"]).select("matrix", "__block", "__left", later.alias("__right")).where(F.size("__right") > 0)
+    # As plain arrays of numbers, which take half the space.
+    sent = sent.select("matrix", "__block", *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("__left", "__right") for c in ("j", "a")])
+    pairs = sent.repartition("matrix", "__block")
+    for side, names in (("__left", ("j1", "__a1")), ("__right", ("j2", "__a2"))):
+        pairs = pairs.select("*", F.inline(F.arrays_zip(f"{side}_j", f"{side}_a")).alias(*names)).drop(f"{side}_j", f"{side}_a")
+    sums = pairs.where(F.col("j1") <= F.col("j2")).groupBy("matrix", "__block", "j1", "j2").agg(F.sum(F.col("__a1") * F.col("__a2")).alias("g"))
+    return sums.drop("__block")
 
 
 def matrix_profile(cells: DataFrame, vector: DataFrame) -> DataFrame:

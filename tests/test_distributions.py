@@ -129,3 +129,9 @@ def test_only_distributions_that_may_be_nearest_are_compared_by_value(spark, mon
     got = distributions.nearest_distributions(spark.createDataFrame(rows, "g long, v long"), "g").collect()
     assert {r["g"]: (r["twin"], r["gap"]) for r in got} == {g: (max(g - 1, 0) or int(g == 0), 10.0 * max(2 * g - 1, 1)) if g != 1 else (0, 10.0) for g in range(300)}
     assert sum(compared) < 10 * 300  # of 44,850 pairs
+
+
+def test_products_of_columns_are_added_up_where_they_are_formed(spark):
+    cells = spark.createDataFrame([("m", i, j, i + j) for i in range(20) for j in range(20)], "matrix string, i long, j long, a long")
+    plan = linalg.gram(cells)._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert not [line for line in plan if "Exchange" in line and "j2#" in line]
