@@ -3,14 +3,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blockwise.functions.numeric import exact_mean, exact_sum
-from blockwise.session import range_partitions
 from blockwise.sources.sinks import path_exists
 from blockwise.streaming.changes import read_changes, write_changes
 
@@ -96,31 +95,34 @@ def read_ranges(spark: SparkSession, output: str) -> DataFrame:
     return _added_ranges(read_changes(spark, output, RANGES)).withColumn("diameter", F.col("max_v") - F.col("min_v"))
 
 
-def store_unseen(batch: DataFrame, batch_id: int, output: str) -> DataFrame:
+def store_unseen(batch: DataFrame, batch_id: int, output: str, columns: Sequence[str]) -> DataFrame:
     """Add those readings of the batch to the table ``output`` that it does not hold yet, and return them
-    as written.
+    as written: reading_id and ``columns``.
 
     Copies of a reading are identical, loaded_at included, so a batch only reads those stored rows that lie
-    between its first and last day of loaded_at.  Each batch writes a folder of its own, in order of the day,
-    so that it adds few files for each; a batch that runs again after a stop replaces that folder.
+    between its first and last day of loaded_at.  Each batch writes a folder of its own, named by these days,
+    with files in order of the day, so that other folders and other parts of a file are passed over.  The
+    rows are written where their copies were compared, without another shuffle; a batch that runs again
+    after a stop replaces its folder.
     """
     spark = batch.sparkSession
-    fresh = batch.select("reading_id", "dataset", "v", "observed_at", "loaded_at").dropDuplicates(["reading_id"])
-    fresh = fresh.withColumn("loaded_day", F.to_date("loaded_at"))
+    day = F.to_date("loaded_at")
+    first, last = batch.agg(*[F.coalesce(end(day), F.to_date(F.lit("1970-01-01"))) for end in (F.min, F.max)]).first()
+    fresh = batch.select("reading_id", *columns, day.alias("loaded_day")).dropDuplicates(["reading_id"])
     if path_exists(spark, output):
-        stored = spark.read.schema("reading_id long, batch long, loaded_day date").parquet(output).where(F.col("batch") != batch_id)
-        days = batch.agg(F.to_date(F.min("loaded_at")), F.to_date(F.max("loaded_at"))).first()
-        fresh = fresh.join(stored.where(F.col("loaded_day").between(*days)), "reading_id", "left_anti")
-    fresh = fresh.repartitionByRange(range_partitions(fresh), "loaded_day", "reading_id")
-    fresh.write.mode("overwrite").partitionBy("loaded_day").parquet(f"{output}/batch={batch_id}")
-    return spark.read.schema(fresh.schema).parquet(f"{output}/batch={batch_id}")
+        stored = spark.read.schema("reading_id long, loaded_day date, batch long, first_day date, last_day date").parquet(output)
+        near = (F.col("last_day") >= first) & (F.col("first_day") <= last) & F.col("loaded_day").between(first, last)
+        fresh = fresh.join(stored.where(near & (F.col("batch") != batch_id)), "reading_id", "left_anti")
+    path = f"{output}/batch={batch_id}/first_day={first}/last_day={last}"
+    fresh.sortWithinPartitions("loaded_day").write.mode("overwrite").parquet(path)
+    return spark.read.schema(fresh.schema).parquet(path)
 
 
 def dedup_readings(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Pass each reading on once, in whatever order its copies arrive, to the Parquet table
     ``output``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        store_unseen(batch, batch_id, output)
+        store_unseen(batch, batch_id, output, ["dataset", "v", "observed_at", "loaded_at"])
 
     return _start(stream, "append", checkpoint, write, available_now)
 

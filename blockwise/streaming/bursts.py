@@ -28,7 +28,7 @@ def bursts_by_dataset(stream: DataFrame, output: str, checkpoint: str, gap_minut
     slot = F.expr(f"unix_micros(observed_at) - pmod(unix_micros(observed_at), {gap_minutes * 60_000_000}L)")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = store_unseen(batch, batch_id, f"{output}/readings")
+        fresh = store_unseen(batch, batch_id, f"{output}/readings", ["dataset", "observed_at"])
         slots = fresh.groupBy("dataset", slot.alias("slot")).agg(F.min("observed_at").alias("first"), F.max("observed_at").alias("last"), F.count(F.lit(1)).alias("n"))
         write_changes(slots, f"{output}/slots", batch_id, SLOTS, _merged)
 
@@ -39,7 +39,8 @@ def bursts_by_dataset(stream: DataFrame, output: str, checkpoint: str, gap_minut
 def read_bursts(spark: SparkSession, output: str, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """(dataset, burst_start, burst_end, n): the longest runs of readings in which each is observed less
     than the gap after the one before.  Bursts that a late reading has joined are one row."""
-    slots = _merged(read_changes(spark, f"{output}/slots", SLOTS))
+    # A dataset has no more slots than its time has, so one shuffle by dataset serves all that follows.
+    slots = _merged(read_changes(spark, f"{output}/slots", SLOTS).repartition("dataset"))
     in_order = Window.partitionBy("dataset").orderBy("slot")
     apart = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order)) >= gap_minutes * 60_000_000
     numbered = slots.withColumn("starts", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("burst", F.sum("starts").over(in_order))

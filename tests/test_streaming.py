@@ -137,6 +137,18 @@ def test_bursts_do_not_depend_on_the_order_of_arrival(spark):
     assert sorted(map(tuple, bursts.read_bursts(spark, out).collect())) == sorted(want)
 
 
+def test_readings_of_many_days_are_stored_in_few_files_and_shuffled_once_for_bursts(spark):
+    t0 = dt.datetime(2026, 1, 1)
+    rows = [(k, "a", k, t0 + dt.timedelta(days=k), t0 + dt.timedelta(days=k)) for k in range(60)]
+    batches = [spark.createDataFrame(part, SCHEMA).coalesce(1) for part in (rows[:20] + rows[40:], rows[10:50], rows[:1])]
+    out = run_twice(spark, batches, aggregates.dedup_readings)
+    assert sorted(r["reading_id"] for r in spark.read.parquet(out).collect()) == list(range(60))
+    assert sum(name.endswith(".parquet") for _, _, names in os.walk(out) for name in names) < 60
+    found = bursts.read_bursts(spark, run_twice(spark, batches, bursts.bursts_by_dataset))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, found.collect())) == [("a", r[3], r[3], 1) for r in rows]
+
+
 def test_unfinished_and_repeated_writes_count_once(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="blockwise-stream-test-"), "out")
     batch = spark.createDataFrame([("m", 1, 5)], "matrix string, i long, y long").selectExpr("matrix", "i", "CAST(y AS DECIMAL(38,0)) AS y")
